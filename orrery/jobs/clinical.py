@@ -381,3 +381,19 @@ def table_preview(spark: SparkSession, location: str) -> DataFrame:
     """Three person columns, the 20 smallest person ids."""
     person = cdm_source.read_cdm(spark, location, "person", ["person_id", "year_of_birth", "gender_concept_id"])
     return person.orderBy("person_id").limit(20)
+
+
+def cohort_entry_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the condition records into the target cohort and return the cohort's stored rows.
+
+    Progress is kept under the location's checkpoint folder, so running the
+    job again resumes from where it stopped.
+    """
+    from orrery.session import work_path
+    from orrery.streaming.cohort_stream import start_cohort_stream
+
+    table = work_path(spark, "stream-cohort", S.location_key(location))
+    checkpoint = work_path(spark, "stream-progress", S.location_key(location))
+    query = start_cohort_stream(spark, location, S.TARGET_DEFINITION, S.TARGET_ID, table, checkpoint)
+    query.awaitTermination()
+    return select_cohort(read_cohorts(spark, table), S.TARGET_ID)

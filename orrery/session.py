@@ -60,3 +60,29 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the working folder for one run's outputs."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the Python data sources).
+
+    The package is zipped once per Spark context and handed to
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    root = Path(__file__).resolve().parent
+    handle, archive = tempfile.mkstemp(prefix="orrery-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, Path(root.name) / path.relative_to(root))
+    sc.addPyFile(archive)
+    _shipped.add(id(sc))

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from conftest import duck, rows_of_duck, rows_of_spark, sf_dir, sort_key
+from conftest import sf_dir
+from helpers import duck, rows_of_duck, rows_of_spark, sort_key
 from orrery.jobs import reference_sql, sql_names
 from orrery.jobs.registry import JOBS
 
