@@ -16,7 +16,8 @@ def data_root() -> str:
 
 
 def sf_dir(scale: str) -> str:
-    return os.path.join(data_root(), f"sf{scale}")
+    """The folder of one scale (``0.01``), or of the small table copy with odd rows (``odd``)."""
+    return os.path.join(data_root(), "odd" if scale == "odd" else f"sf{scale}")
 
 
 @pytest.fixture(scope="session")
