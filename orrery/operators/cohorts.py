@@ -55,11 +55,16 @@ DOMAINS: dict[str, Domain] = {
 }
 
 
-def codeset_concepts(expanded: DataFrame, codeset_id: int) -> DataFrame:
-    """Concept ids of one expanded code set, broadcast after a size check."""
-    return broadcast_if_small(
-        expanded.filter(F.col("codeset_id") == int(codeset_id)).select("concept_id").distinct()
-    )
+def codeset_concepts(expanded: DataFrame, codeset_id: int, small: bool | None = None) -> DataFrame:
+    """Concept ids of one expanded code set, broadcast after a size check.
+
+    ``small`` states the outcome of a check already made on all of
+    ``expanded`` (a code set has no more rows than that).
+    """
+    concepts = expanded.filter(F.col("codeset_id") == int(codeset_id)).select("concept_id").distinct()
+    if small is None:
+        return broadcast_if_small(concepts)
+    return F.broadcast(concepts) if small else concepts
 
 
 def entry_events(events: DataFrame, concept_col: str, concepts: DataFrame) -> DataFrame:

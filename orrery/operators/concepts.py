@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 from orrery.functions.sizing import broadcast_if_small
 
 
-def expand_concepts(items: DataFrame, concept_ancestor: DataFrame, keys: tuple[str, ...] = ("definition", "codeset_id")) -> DataFrame:
+def expand_concepts(
+    items: DataFrame,
+    concept_ancestor: DataFrame,
+    keys: tuple[str, ...] = ("definition", "codeset_id"),
+    items_small: bool | None = None,
+) -> DataFrame:
     """Listed concepts plus, where ``include_descendants`` is set, all their descendants.
 
     ``items`` has ``keys``, ``concept_id`` and ``include_descendants``.  The
     result has one row per distinct ``(*keys, concept_id)``; a listed concept
     counts even when the hierarchy has no row for it.  Items come from
     definition files and are few, so they are broadcast after a size check
-    and the hierarchy is streamed past them.
+    (skipped when the caller already knows, e.g. from a parsed definition,
+    via ``items_small``) and the hierarchy is streamed past them.
     """
     listed = items.select(*keys, "concept_id", "include_descendants")
-    small = broadcast_if_small(listed.filter("include_descendants"))
+    wanted = listed.filter("include_descendants")
+    if items_small is None:
+        small = broadcast_if_small(wanted)
+    else:
+        small = F.broadcast(wanted) if items_small else wanted
     below = small.join(
         concept_ancestor.select("ancestor_concept_id", "descendant_concept_id"),
         F.col("concept_id") == F.col("ancestor_concept_id"),

@@ -6,11 +6,14 @@ person, are featurized in one pass; callers drop the keys they do not need.
 
 Scale notes:
 
-* events are reduced to one row per (person, concept, day) by a partial
-  aggregation before they are shuffled to meet the cohort, so a person with a
-  very long history is shrunk on the map side;
-* the hierarchy is joined to distinct (subject, concept) pairs, never to
-  raw events; drug supply totals use ``value * number_of_ancestors``, which
+* each event table meets the cohort in one join on the person id with the
+  window as a residual condition, so the events are shuffled at most once
+  (not at all when the cohort is broadcast); a person holding a large share
+  of the events is split across tasks by adaptive skew-join handling, and the
+  aggregation that follows is partial on the map side, so such a person is
+  reduced to one row per concept before the next shuffle;
+* the hierarchy is joined to distinct (entry, concept) pairs, never to raw
+  events; drug supply totals use ``value * number_of_ancestors``, which
   equals the per-ancestor fan-out sum without materialising it;
 * the feature matrix is a union of blocks aggregated once per key, which
   replaces a chain of full outer joins (each a shuffle) by one aggregation.
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.dates import in_window
-from orrery.functions.sizing import broadcast_if_small
+from orrery.functions.sizing import is_small
 from orrery.operators.concepts import ancestor_counts
 
 KEYS = ["cohort_definition_id", "subject_id", "cohort_start_date"]
@@ -75,20 +78,28 @@ class Hierarchy:
     def __init__(self, concept_ancestor: DataFrame, max_broadcast_rows: int = 2_000_000):
         self.pairs_raw = concept_ancestor.select("ancestor_concept_id", "descendant_concept_id")
         self.max_rows = max_broadcast_rows
-        self._pairs = None
+        self._small: bool | None = None
         self._counts = None
 
+    @property
+    def small(self) -> bool:
+        if self._small is None:
+            self._small = is_small(self.pairs_raw, self.max_rows)
+        return self._small
+
     @property
     def pairs(self) -> DataFrame:
-        if self._pairs is None:
-            self._pairs = broadcast_if_small(self.pairs_raw, self.max_rows)
-        return self._pairs
+        return F.broadcast(self.pairs_raw) if self.small else self.pairs_raw
 
     @property
     def counts(self) -> DataFrame:
-        """``(concept_id, n_ancestors)`` for concepts with at least one hierarchy row."""
+        """``(concept_id, n_ancestors)`` for concepts with at least one hierarchy row.
+
+        It has no more rows than the hierarchy, so the hierarchy's size check covers it.
+        """
         if self._counts is None:
-            self._counts = broadcast_if_small(ancestor_counts(self.pairs_raw), self.max_rows)
+            counts = ancestor_counts(self.pairs_raw)
+            self._counts = F.broadcast(counts) if self.small else counts
         return self._counts
 
 
@@ -106,14 +117,6 @@ def lookback(cohort: DataFrame, events: DataFrame, date_col: str, days: int = 36
     return c.join(events, cond, "inner")
 
 
-def _per_day(events: DataFrame, person: str, concept: str, date: str, aggs: list) -> DataFrame:
-    return events.groupBy(
-        F.col(person).alias("person_id"), F.col(concept).alias("concept_id"), F.col(date).alias("event_date")
-    ).agg(*aggs) if aggs else events.select(
-        F.col(person).alias("person_id"), F.col(concept).alias("concept_id"), F.col(date).alias("event_date")
-    ).distinct()
-
-
 def _distinct_ancestor_count(pairs: DataFrame, hierarchy: Hierarchy, name: str) -> DataFrame:
     """Per key: number of distinct ancestors of the concepts in ``pairs`` (keys, concept_id)."""
     rolled = pairs.join(hierarchy.pairs, F.col("concept_id") == F.col("descendant_concept_id"), "inner")
@@ -122,15 +125,15 @@ def _distinct_ancestor_count(pairs: DataFrame, hierarchy: Hierarchy, name: str)
 
 def condition_features(cohort: DataFrame, condition_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
     """``condition_count``: distinct ancestor concepts of window conditions."""
-    ev = _per_day(condition_occurrence, "person_id", "condition_concept_id", "condition_start_date", [])
-    pairs = lookback(cohort, ev, "event_date", days).select(*KEYS, "concept_id").distinct()
+    ev = condition_occurrence.select("person_id", F.col("condition_concept_id").alias("concept_id"), "condition_start_date")
+    pairs = lookback(cohort, ev, "condition_start_date", days).select(*KEYS, "concept_id").distinct()
     return _distinct_ancestor_count(pairs, hierarchy, "condition_count")
 
 
 def procedure_features(cohort: DataFrame, procedure_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
     """``procedure_count``: distinct ancestor concepts of window procedures."""
-    ev = _per_day(procedure_occurrence, "person_id", "procedure_concept_id", "procedure_date", [])
-    pairs = lookback(cohort, ev, "event_date", days).select(*KEYS, "concept_id").distinct()
+    ev = procedure_occurrence.select("person_id", F.col("procedure_concept_id").alias("concept_id"), "procedure_date")
+    pairs = lookback(cohort, ev, "procedure_date", days).select(*KEYS, "concept_id").distinct()
     return _distinct_ancestor_count(pairs, hierarchy, "procedure_count")
 
 
@@ -143,20 +146,17 @@ def drug_features(
     ``fan_out`` each exposure adds its supply and quantity once per ancestor
     row of its concept; without, once.
     """
-    ev = _per_day(
-        drug_exposure,
+    ev = drug_exposure.select(
         "person_id",
-        "drug_concept_id",
+        F.col("drug_concept_id").alias("concept_id"),
         "drug_exposure_start_date",
-        [
-            F.sum("days_supply").alias("ds"),
-            F.sum("quantity").alias("qty"),
-            F.max("route_concept_id").alias("route"),
-        ],
+        "days_supply",
+        "quantity",
+        "route_concept_id",
     )
-    win = lookback(cohort, ev, "event_date", days)
+    win = lookback(cohort, ev, "drug_exposure_start_date", days)
     per_concept = win.groupBy(*KEYS, "concept_id").agg(
-        F.sum("ds").alias("ds"), F.sum("qty").alias("qty"), F.max("route").alias("route")
+        F.sum("days_supply").alias("ds"), F.sum("quantity").alias("qty"), F.max("route_concept_id").alias("route")
     ).join(hierarchy.counts, "concept_id", "inner")
     weight = F.col("n_ancestors") if fan_out else F.lit(1)
     sums = per_concept.groupBy(*KEYS).agg(
@@ -172,33 +172,28 @@ def drug_features(
 
 def measurement_features(cohort: DataFrame, measurement: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
     """``max_measurement_value``, ``max_common_unit`` over window measurements with a hierarchy row."""
-    ev = _per_day(
-        measurement,
-        "person_id",
-        "measurement_concept_id",
-        "measurement_date",
-        [F.max("value_as_number").alias("v"), F.max("unit_concept_id").alias("u")],
+    ev = measurement.select(
+        "person_id", F.col("measurement_concept_id").alias("concept_id"), "measurement_date", "value_as_number", "unit_concept_id"
     ).join(hierarchy.counts.select("concept_id"), "concept_id", "left_semi")
-    win = lookback(cohort, ev, "event_date", days)
+    win = lookback(cohort, ev, "measurement_date", days)
     return win.groupBy(*KEYS).agg(
-        F.max("v").alias("max_measurement_value"), F.max("u").alias("max_common_unit")
+        F.max("value_as_number").alias("max_measurement_value"), F.max("unit_concept_id").alias("max_common_unit")
     )
 
 
 def observation_features(cohort: DataFrame, observation: DataFrame, days: int = 365) -> DataFrame:
     """``observation_count`` (distinct raw concepts) and ``max_observation_value``; no hierarchy."""
-    ev = _per_day(
-        observation, "person_id", "observation_concept_id", "observation_date", [F.max("value_as_number").alias("v")]
-    )
-    win = lookback(cohort, ev, "event_date", days)
+    ev = observation.select("person_id", "observation_concept_id", "observation_date", "value_as_number")
+    win = lookback(cohort, ev, "observation_date", days)
     return win.groupBy(*KEYS).agg(
-        F.countDistinct("concept_id").alias("observation_count"), F.max("v").alias("max_observation_value")
+        F.countDistinct("observation_concept_id").alias("observation_count"),
+        F.max("value_as_number").alias("max_observation_value"),
     )
 
 
 def visit_features(cohort: DataFrame, visit_occurrence: DataFrame, days: int = 365) -> DataFrame:
     """``visit_count``: distinct visits starting in the window."""
-    ev = visit_occurrence.select("person_id", "visit_occurrence_id", "visit_start_date").distinct()
+    ev = visit_occurrence.select("person_id", "visit_occurrence_id", "visit_start_date")
     win = lookback(cohort, ev, "visit_start_date", days)
     return win.groupBy(*KEYS).agg(F.countDistinct("visit_occurrence_id").alias("visit_count"))
 

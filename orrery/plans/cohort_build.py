@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.operators import cohorts as C
+from orrery.functions.sizing import DEFAULT_BROADCAST_ROWS, is_small
 from orrery.operators.concepts import expand_concepts
 from orrery.plans.cohort_spec import CohortSpec, Criterion, InclusionRule, parse_definition
 from orrery.sources.cdm import Cdm
@@ -30,20 +31,40 @@ class CohortBuildError(RuntimeError):
     """A cohort failed to build; the message names its label and id."""
 
 
-def expanded_codesets(cdm: Cdm, study_files: DataFrame, definition: str) -> DataFrame:
+class Codesets:
+    """One definition's expanded concept sets, computed once and size-checked once."""
+
+    def __init__(self, expanded: DataFrame):
+        self.frame = expanded.cache()
+        self.small = is_small(self.frame)
+
+    def concepts(self, codeset_id: int) -> DataFrame:
+        return C.codeset_concepts(self.frame, codeset_id, self.small)
+
+
+def expanded_codesets(cdm: Cdm, study_files: DataFrame, definition: str, items_small: bool | None = None) -> DataFrame:
     """``(definition, codeset_id, concept_id)`` of one definition's concept sets."""
     items = concept_set_items(study_files).filter(F.col("definition") == definition)
-    return expand_concepts(items, cdm.table("concept_ancestor"))
+    return expand_concepts(items, cdm.table("concept_ancestor"), items_small=items_small)
+
+
+def definition_codesets(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec) -> Codesets:
+    """The definition's code sets; its items were parsed on the driver, so their number is known."""
+    return Codesets(expanded_codesets(cdm, study_files, definition, items_small=spec.n_items <= DEFAULT_BROADCAST_ROWS))
 
 
-def criterion_events(cdm: Cdm, criterion: Criterion, codesets: DataFrame) -> DataFrame:
+def criterion_events(cdm: Cdm, criterion: Criterion, codesets: Codesets | DataFrame) -> DataFrame:
     """``(domain, event_id, person_id, concept_id, event_date)`` matching one criterion."""
     dom = C.DOMAINS[criterion.domain]
     events = cdm.table(dom.table, [dom.id_col, "person_id", dom.concept_col, dom.date_col])
-    return C.domain_events(events, dom, C.codeset_concepts(codesets, criterion.codeset_id))
+    if isinstance(codesets, Codesets):
+        concepts = codesets.concepts(criterion.codeset_id)
+    else:
+        concepts = C.codeset_concepts(codesets, criterion.codeset_id)
+    return C.domain_events(events, dom, concepts)
 
 
-def all_events(cdm: Cdm, criteria: tuple[Criterion, ...], codesets: DataFrame) -> DataFrame:
+def all_events(cdm: Cdm, criteria: tuple[Criterion, ...], codesets: Codesets | DataFrame) -> DataFrame:
     parts = [criterion_events(cdm, c, codesets) for c in criteria]
     out = parts[0]
     for p in parts[1:]:
@@ -51,7 +72,7 @@ def all_events(cdm: Cdm, criteria: tuple[Criterion, ...], codesets: DataFrame) -
     return out
 
 
-def qualified_entries(cdm: Cdm, spec: CohortSpec, codesets: DataFrame) -> tuple[DataFrame, bool]:
+def qualified_entries(cdm: Cdm, spec: CohortSpec, codesets: Codesets | DataFrame) -> tuple[DataFrame, bool]:
     """Entries after observation filter and primary limit: one row per (person, day).
 
     Returns the entries and whether they already hold one row per person.
@@ -63,7 +84,7 @@ def qualified_entries(cdm: Cdm, spec: CohortSpec, codesets: DataFrame) -> tuple[
     return entries, spec.primary_limit in ("First", "Last")
 
 
-def apply_rule(cdm: Cdm, entries: DataFrame, rule: InclusionRule, codesets: DataFrame) -> DataFrame:
+def apply_rule(cdm: Cdm, entries: DataFrame, rule: InclusionRule, codesets: Codesets | DataFrame) -> DataFrame:
     kept = []
     for wc in rule.criteria:
         ev = criterion_events(cdm, wc.criterion, codesets)
@@ -92,7 +113,7 @@ def apply_rule(cdm: Cdm, entries: DataFrame, rule: InclusionRule, codesets: Data
 
 def evaluate(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec, cohort_id: int) -> DataFrame:
     """The cohort rows of one definition, tagged ``cohort_id``."""
-    codesets = expanded_codesets(cdm, study_files, definition)
+    codesets = definition_codesets(cdm, study_files, definition, spec)
     entries, one_per_person = qualified_entries(cdm, spec, codesets)
     for rule in spec.inclusion_rules:
         entries = apply_rule(cdm, entries, rule, codesets)

@@ -58,6 +58,7 @@ class CohortSpec:
     era_pad: int = 0
     censor_start: str | None = None
     censor_end: str | None = None
+    n_items: int = 0
     labels: dict = field(default_factory=dict, compare=False)
 
 
@@ -115,12 +116,14 @@ def parse_definition(text: str) -> CohortSpec:
     _only(d, _TOP_LEVEL, "definition")
     sets = d.get("ConceptSets") or []
     codeset_ids = []
+    n_items = 0
     for cs in sets:
         _only(cs, {"id", "name", "expression"}, "ConceptSets[]")
         for item in (cs.get("expression") or {}).get("items") or []:
             _only(item, {"concept", "includeDescendants", "isExcluded", "includeMapped"}, "ConceptSets[].items[]")
             if item.get("isExcluded") or item.get("includeMapped"):
                 raise UnsupportedDefinition("excluded or mapped concepts are not supported")
+            n_items += 1
         codeset_ids.append(int(cs["id"]))
 
     pc = d.get("PrimaryCriteria")
@@ -182,6 +185,7 @@ def parse_definition(text: str) -> CohortSpec:
         era_pad=int(collapse.get("EraPad", 0) or 0),
         censor_start=window.get("StartDate"),
         censor_end=window.get("EndDate"),
+        n_items=n_items,
         labels={"names": [cs.get("name") for cs in sets]},
     )
     used = {c.codeset_id for c in spec.primary} | {c.codeset_id for c in spec.censoring} | {
