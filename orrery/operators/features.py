@@ -12,9 +12,10 @@ Scale notes:
   of the events is split across tasks by adaptive skew-join handling, and the
   aggregation that follows is partial on the map side, so such a person is
   reduced to one row per concept before the next shuffle;
-* the hierarchy is joined to distinct (entry, concept) pairs, never to raw
-  events; drug supply totals use ``value * number_of_ancestors``, which
-  equals the per-ancestor fan-out sum without materialising it;
+* the hierarchy is joined to (entry, concept) aggregates, never to raw
+  events, so a supply total summed over ancestor rows equals the fan-out sum
+  of the raw pairs, and summed over one flagged row per concept equals the
+  plain sum;
 * the feature matrix is a union of blocks aggregated once per key, which
   replaces a chain of full outer joins (each a shuffle) by one aggregation.
 """
@@ -91,6 +92,21 @@ class Hierarchy:
     def pairs(self) -> DataFrame:
         return F.broadcast(self.pairs_raw) if self.small else self.pairs_raw
 
+    @property
+    def flagged_pairs(self) -> DataFrame:
+        """Hierarchy rows plus ``first``: true on one row (the smallest ancestor) per descendant.
+
+        Summing a value only on ``first`` rows adds it once per concept; summing
+        it on all rows adds it once per ancestor.
+        """
+        lowest = self.pairs_raw.groupBy("descendant_concept_id").agg(F.min("ancestor_concept_id").alias("_low"))
+        flagged = self.pairs_raw.join(lowest, "descendant_concept_id").select(
+            "ancestor_concept_id",
+            "descendant_concept_id",
+            (F.col("ancestor_concept_id") == F.col("_low")).alias("first"),
+        )
+        return F.broadcast(flagged) if self.small else flagged
+
     @property
     def counts(self) -> DataFrame:
         """``(concept_id, n_ancestors)`` for concepts with at least one hierarchy row.
@@ -118,9 +134,13 @@ def lookback(cohort: DataFrame, events: DataFrame, date_col: str, days: int = 36
 
 
 def _distinct_ancestor_count(pairs: DataFrame, hierarchy: Hierarchy, name: str) -> DataFrame:
-    """Per key: number of distinct ancestors of the concepts in ``pairs`` (keys, concept_id)."""
+    """Per key: number of distinct ancestors of the concepts in ``pairs`` (keys, concept_id).
+
+    Two plain aggregations, (key, ancestor) then key, so no distinct-aggregate
+    expansion is planned.
+    """
     rolled = pairs.join(hierarchy.pairs, F.col("concept_id") == F.col("descendant_concept_id"), "inner")
-    return rolled.groupBy(*KEYS).agg(F.countDistinct("ancestor_concept_id").alias(name))
+    return rolled.select(*KEYS, "ancestor_concept_id").distinct().groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
 
 
 def condition_features(cohort: DataFrame, condition_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
@@ -157,16 +177,22 @@ def drug_features(
     win = lookback(cohort, ev, "drug_exposure_start_date", days)
     per_concept = win.groupBy(*KEYS, "concept_id").agg(
         F.sum("days_supply").alias("ds"), F.sum("quantity").alias("qty"), F.max("route_concept_id").alias("route")
-    ).join(hierarchy.counts, "concept_id", "inner")
-    weight = F.col("n_ancestors") if fan_out else F.lit(1)
-    sums = per_concept.groupBy(*KEYS).agg(
-        F.sum(F.col("ds").cast("bigint") * weight).cast("bigint").alias("total_days_supply"),
-        F.sum(F.col("qty") * weight).cast("double").alias("total_quantity"),
-        F.max("route").alias("max_common_route"),
     )
-    counts = _distinct_ancestor_count(per_concept.select(*KEYS, "concept_id"), hierarchy, "drug_count")
-    return counts.join(sums, KEYS, "inner").select(
-        *KEYS, "drug_count", "total_days_supply", "total_quantity", "max_common_route"
+    rolled = per_concept.join(hierarchy.flagged_pairs, F.col("concept_id") == F.col("descendant_concept_id"), "inner")
+
+    def counted(value):
+        return value if fan_out else F.when(F.col("first"), value)
+
+    per_ancestor = rolled.groupBy(*KEYS, "ancestor_concept_id").agg(
+        F.sum(counted(F.col("ds").cast("bigint"))).alias("ds"),
+        F.sum(counted(F.col("qty"))).alias("qty"),
+        F.max("route").alias("route"),
+    )
+    return per_ancestor.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).cast("bigint").alias("drug_count"),
+        F.sum("ds").cast("bigint").alias("total_days_supply"),
+        F.sum("qty").cast("double").alias("total_quantity"),
+        F.max("route").alias("max_common_route"),
     )
 
 

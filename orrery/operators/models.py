@@ -112,8 +112,12 @@ def roc_curve(scores: DataFrame, score_col: str = "risk", label_col: str = "outc
 
 
 def roc_auc(scores: DataFrame, score_col: str = "risk", label_col: str = "outcome") -> float | None:
-    """Chance that a random positive outscores a random negative, ties one half; None for one class."""
-    counts = class_counts(scores, score_col, label_col)
+    """Chance that a random positive outscores a random negative, ties one half; None for one class.
+
+    The per-score class counts (one row per distinct score) are cached for
+    the three passes of the running totals, so scoring runs once.
+    """
+    counts = class_counts(scores, score_col, label_col).cache()
     cum = running_totals(counts, "score", ["neg"])
     below = F.col("neg_cum") - F.col("neg")
     row = cum.agg(
@@ -121,6 +125,7 @@ def roc_auc(scores: DataFrame, score_col: str = "risk", label_col: str = "outcom
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     ).collect()[0]
+    counts.unpersist()
     p, n = row["P"] or 0, row["N"] or 0
     if p == 0 or n == 0:
         return None
@@ -130,14 +135,24 @@ def roc_auc(scores: DataFrame, score_col: str = "risk", label_col: str = "outcom
 def compare_models(
     train: DataFrame, test: DataFrame, models: dict, label: str = "outcome", exclude: list[str] | None = None
 ) -> list[tuple[str, float | None]]:
-    """Fit each model on ``train``, score ``test``, and report its test AUC rounded to 4 decimals."""
+    """Fit each model on ``train``, score ``test``, and report its test AUC rounded to 4 decimals.
+
+    The models are fitted concurrently from separate driver threads: each
+    fit is a sequence of small Spark jobs, and the scheduler interleaves the
+    tasks of the three sequences on the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     exclude = list(exclude or [])
-    results = []
-    for name, estimator in models.items():
+
+    def evaluate(item):
+        name, estimator = item
         model = fit(train, estimator, label, exclude)
         auc = roc_auc(score(model, test, [label]), "risk", label)
-        results.append((name, None if auc is None else round(auc, 4)))
-    return results
+        return name, None if auc is None else round(auc, 4)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        return list(pool.map(evaluate, models.items()))
 
 
 def tune(
