@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.functions.skew import hot_keys
 from orrery.jobs import common as S
 from orrery.operators import cohorts as C
 from orrery.operators import features as X
@@ -237,23 +238,33 @@ def ancestor_rollup_join(spark: SparkSession, location: str) -> DataFrame:
     return rolled.select("subject_id", "condition_occurrence_id", "condition_concept_id", "ancestor_concept_id")
 
 
+BLOCK_TABLES = {
+    "condition": "condition_occurrence",
+    "drug": "drug_exposure",
+    "measurement": "measurement",
+    "procedure": "procedure_occurrence",
+    "observation": "observation",
+    "visit": "visit_occurrence",
+}
+
+
 def _block(spark: SparkSession, location: str, name: str, fan_out: bool = True) -> DataFrame:
     cdm, target = _target(spark, location)
     h = X.Hierarchy(cdm.table("concept_ancestor"))
     days = S.LOOKBACK_DAYS
+    events = cdm.table(BLOCK_TABLES[name])
+    hot = hot_keys({name: events}, "person_id")[name]
     if name == "condition":
-        return X.condition_features(target, cdm.table("condition_occurrence"), h, days)
+        return X.condition_features(target, events, h, days, hot)
     if name == "drug":
-        return X.drug_features(target, cdm.table("drug_exposure"), h, days, fan_out)
+        return X.drug_features(target, events, h, days, fan_out, hot)
     if name == "measurement":
-        return X.measurement_features(target, cdm.table("measurement"), h, days)
+        return X.measurement_features(target, events, h, days, hot)
     if name == "procedure":
-        return X.procedure_features(target, cdm.table("procedure_occurrence"), h, days)
+        return X.procedure_features(target, events, h, days, hot)
     if name == "observation":
-        return X.observation_features(target, cdm.table("observation"), days)
-    if name == "visit":
-        return X.visit_features(target, cdm.table("visit_occurrence"), days)
-    raise KeyError(name)
+        return X.observation_features(target, events, days, hot)
+    return X.visit_features(target, events, days, hot)
 
 
 def condition_features(spark: SparkSession, location: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.dates import in_window
 from orrery.functions.sizing import is_small
+from orrery.functions.skew import replicate_rows, salt_rows
 from orrery.operators.concepts import ancestor_counts
 
 KEYS = ["cohort_definition_id", "subject_id", "cohort_start_date"]
@@ -124,13 +125,24 @@ def cohort_index(cohort: DataFrame) -> DataFrame:
     return cohort.select(*KEYS)
 
 
-def lookback(cohort: DataFrame, events: DataFrame, date_col: str, days: int = 365) -> DataFrame:
-    """Pairs of cohort entries and their person's events from ``days`` before through the index date."""
+def lookback(
+    cohort: DataFrame, events: DataFrame, date_col: str, days: int = 365, hot: dict[int, int] | None = None
+) -> DataFrame:
+    """Pairs of cohort entries and their person's events from ``days`` before through the index date.
+
+    ``hot`` maps persons holding too many events for one task (see
+    ``functions.skew.hot_keys``) to a number of salt buckets; their events
+    are spread over the buckets and their cohort rows repeated per bucket.
+    """
     c = cohort_index(cohort)
     cond = (F.col("person_id") == F.col("subject_id")) & in_window(
         F.col(date_col), F.col("cohort_start_date"), days, 0
     )
-    return c.join(events, cond, "inner")
+    if not hot:
+        return c.join(events, cond, "inner")
+    salted, salt = salt_rows(events, "person_id", hot)
+    repeated = replicate_rows(c, "subject_id", hot)
+    return repeated.join(salted, cond & (salt == F.col("_rsalt")), "inner").drop("_salt", "_rsalt")
 
 
 def _distinct_ancestor_count(pairs: DataFrame, hierarchy: Hierarchy, name: str) -> DataFrame:
@@ -143,22 +155,31 @@ def _distinct_ancestor_count(pairs: DataFrame, hierarchy: Hierarchy, name: str)
     return rolled.select(*KEYS, "ancestor_concept_id").distinct().groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
 
 
-def condition_features(cohort: DataFrame, condition_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
+def condition_features(
+    cohort: DataFrame, condition_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365, hot: dict | None = None
+) -> DataFrame:
     """``condition_count``: distinct ancestor concepts of window conditions."""
     ev = condition_occurrence.select("person_id", F.col("condition_concept_id").alias("concept_id"), "condition_start_date")
-    pairs = lookback(cohort, ev, "condition_start_date", days).select(*KEYS, "concept_id").distinct()
+    pairs = lookback(cohort, ev, "condition_start_date", days, hot).select(*KEYS, "concept_id").distinct()
     return _distinct_ancestor_count(pairs, hierarchy, "condition_count")
 
 
-def procedure_features(cohort: DataFrame, procedure_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
+def procedure_features(
+    cohort: DataFrame, procedure_occurrence: DataFrame, hierarchy: Hierarchy, days: int = 365, hot: dict | None = None
+) -> DataFrame:
     """``procedure_count``: distinct ancestor concepts of window procedures."""
     ev = procedure_occurrence.select("person_id", F.col("procedure_concept_id").alias("concept_id"), "procedure_date")
-    pairs = lookback(cohort, ev, "procedure_date", days).select(*KEYS, "concept_id").distinct()
+    pairs = lookback(cohort, ev, "procedure_date", days, hot).select(*KEYS, "concept_id").distinct()
     return _distinct_ancestor_count(pairs, hierarchy, "procedure_count")
 
 
 def drug_features(
-    cohort: DataFrame, drug_exposure: DataFrame, hierarchy: Hierarchy, days: int = 365, fan_out: bool = True
+    cohort: DataFrame,
+    drug_exposure: DataFrame,
+    hierarchy: Hierarchy,
+    days: int = 365,
+    fan_out: bool = True,
+    hot: dict | None = None,
 ) -> DataFrame:
     """``drug_count``, ``total_days_supply``, ``total_quantity``, ``max_common_route``.
 
@@ -174,7 +195,7 @@ def drug_features(
         "quantity",
         "route_concept_id",
     )
-    win = lookback(cohort, ev, "drug_exposure_start_date", days)
+    win = lookback(cohort, ev, "drug_exposure_start_date", days, hot)
     per_concept = win.groupBy(*KEYS, "concept_id").agg(
         F.sum("days_supply").alias("ds"), F.sum("quantity").alias("qty"), F.max("route_concept_id").alias("route")
     )
@@ -196,31 +217,33 @@ def drug_features(
     )
 
 
-def measurement_features(cohort: DataFrame, measurement: DataFrame, hierarchy: Hierarchy, days: int = 365) -> DataFrame:
+def measurement_features(
+    cohort: DataFrame, measurement: DataFrame, hierarchy: Hierarchy, days: int = 365, hot: dict | None = None
+) -> DataFrame:
     """``max_measurement_value``, ``max_common_unit`` over window measurements with a hierarchy row."""
     ev = measurement.select(
         "person_id", F.col("measurement_concept_id").alias("concept_id"), "measurement_date", "value_as_number", "unit_concept_id"
     ).join(hierarchy.counts.select("concept_id"), "concept_id", "left_semi")
-    win = lookback(cohort, ev, "measurement_date", days)
+    win = lookback(cohort, ev, "measurement_date", days, hot)
     return win.groupBy(*KEYS).agg(
         F.max("value_as_number").alias("max_measurement_value"), F.max("unit_concept_id").alias("max_common_unit")
     )
 
 
-def observation_features(cohort: DataFrame, observation: DataFrame, days: int = 365) -> DataFrame:
+def observation_features(cohort: DataFrame, observation: DataFrame, days: int = 365, hot: dict | None = None) -> DataFrame:
     """``observation_count`` (distinct raw concepts) and ``max_observation_value``; no hierarchy."""
     ev = observation.select("person_id", "observation_concept_id", "observation_date", "value_as_number")
-    win = lookback(cohort, ev, "observation_date", days)
+    win = lookback(cohort, ev, "observation_date", days, hot)
     return win.groupBy(*KEYS).agg(
         F.countDistinct("observation_concept_id").alias("observation_count"),
         F.max("value_as_number").alias("max_observation_value"),
     )
 
 
-def visit_features(cohort: DataFrame, visit_occurrence: DataFrame, days: int = 365) -> DataFrame:
+def visit_features(cohort: DataFrame, visit_occurrence: DataFrame, days: int = 365, hot: dict | None = None) -> DataFrame:
     """``visit_count``: distinct visits starting in the window."""
     ev = visit_occurrence.select("person_id", "visit_occurrence_id", "visit_start_date")
-    win = lookback(cohort, ev, "visit_start_date", days)
+    win = lookback(cohort, ev, "visit_start_date", days, hot)
     return win.groupBy(*KEYS).agg(F.countDistinct("visit_occurrence_id").alias("visit_count"))
 
 

@@ -16,10 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.functions.skew import HOT_KEY_ROWS, hot_keys
 from orrery.operators import features as X
 from orrery.operators import models as M
 from orrery.operators import prep as P
 from orrery.plans.cohort_build import build_cohort
+from orrery.session import checkpoint_dir
 from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import cohort_counts, read_cohorts, select_cohort, write_cohort
 from orrery.sources.csvio import read_csv, write_csv
@@ -66,25 +68,44 @@ def generate_cohorts(
     return counts
 
 
-def feature_blocks(cdm: Cdm, cohort: DataFrame, days: int = 365, fan_out: bool = True) -> dict[str, DataFrame]:
-    """The per-domain feature blocks, keyed by ``features.KEYS``."""
+def feature_blocks(
+    cdm: Cdm, cohort: DataFrame, days: int = 365, fan_out: bool = True, hot_rows: int = HOT_KEY_ROWS
+) -> dict[str, DataFrame]:
+    """The per-domain feature blocks, keyed by ``features.KEYS``.
+
+    Persons with more than ``hot_rows`` rows in an event table are found in
+    one pass over all five tables and split across tasks in the lookback join.
+    """
     h = X.Hierarchy(cdm.table("concept_ancestor"))
+    tables = {
+        "condition": cdm.table("condition_occurrence"),
+        "drug": cdm.table("drug_exposure"),
+        "measurement": cdm.table("measurement"),
+        "procedure": cdm.table("procedure_occurrence"),
+        "observation": cdm.table("observation"),
+    }
+    hot = hot_keys(tables, "person_id", hot_rows)
     return {
-        "condition": X.condition_features(cohort, cdm.table("condition_occurrence"), h, days),
-        "drug": X.drug_features(cohort, cdm.table("drug_exposure"), h, days, fan_out),
-        "measurement": X.measurement_features(cohort, cdm.table("measurement"), h, days),
-        "procedure": X.procedure_features(cohort, cdm.table("procedure_occurrence"), h, days),
-        "observation": X.observation_features(cohort, cdm.table("observation"), days),
+        "condition": X.condition_features(cohort, tables["condition"], h, days, hot["condition"]),
+        "drug": X.drug_features(cohort, tables["drug"], h, days, fan_out, hot["drug"]),
+        "measurement": X.measurement_features(cohort, tables["measurement"], h, days, hot["measurement"]),
+        "procedure": X.procedure_features(cohort, tables["procedure"], h, days, hot["procedure"]),
+        "observation": X.observation_features(cohort, tables["observation"], days, hot["observation"]),
     }
 
 
 def extract_features(
-    cdm: Cdm, cohort: DataFrame, days: int = 365, ref_year: int | None = 2025, age_at_index: bool = False
+    cdm: Cdm,
+    cohort: DataFrame,
+    days: int = 365,
+    ref_year: int | None = 2025,
+    age_at_index: bool = False,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Keyed 15-column feature matrix: one row per cohort entry found in any block."""
     demo = X.demographics(cohort, cdm.table("person"))
     demo = X.with_age_at_index(demo) if age_at_index else X.with_age(demo, ref_year)
-    blocks = [demo, *feature_blocks(cdm, cohort, days).values()]
+    blocks = [demo, *feature_blocks(cdm, cohort, days, hot_rows=hot_rows).values()]
     matrix = X.feature_matrix(blocks, X.KEYS + X.FEATURE_COLUMNS[1:])
     return matrix.select(*X.KEYS, *[F.col(c).cast(X.FEATURE_TYPES[c]).alias(c) for c in X.FEATURE_COLUMNS[1:]])
 
@@ -123,7 +144,8 @@ def run_study(spark: SparkSession, s: StudySettings) -> DataFrame:
     target = select_cohort(cohorts, s.target_id)
     outcome = select_cohort(cohorts, s.outcome_id)
 
-    features = extract_features(cdm, target, s.lookback_days, s.ref_year)
+    checkpoint_dir(spark)
+    features = extract_features(cdm, target, s.lookback_days, s.ref_year).checkpoint()
     out = s.output.rstrip("/")
     write_csv(features.select(*X.FEATURE_COLUMNS), f"{out}/plp_features")
     feats = read_csv(spark, f"{out}/plp_features", X.feature_schema(X.FEATURE_COLUMNS))

@@ -121,3 +121,22 @@ def test_running_totals_match_cumulative_sums(spark):
             if gg == g:
                 acc += n
                 assert got[(g, x)] == acc
+
+
+def test_hot_person_salting_gives_the_same_matrix(spark):
+    from conftest import sf_dir
+    from helpers import rows_of_spark, sort_key
+    from orrery.functions.skew import hot_keys
+    from orrery.jobs.common import target_cohort
+    from orrery.plans.prediction import extract_features
+    from orrery.sources.cdm import Cdm
+
+    loc = sf_dir("0.01")
+    cdm = Cdm(spark, loc)
+    hot = hot_keys({"c": cdm.table("condition_occurrence")}, "person_id", 20)["c"]
+    assert hot and all(n >= 2 for n in hot.values())  # the budget of 20 rows makes some persons hot
+    target = target_cohort(spark, loc)
+    plain = rows_of_spark(extract_features(cdm, target))
+    salted = rows_of_spark(extract_features(cdm, target, hot_rows=20))
+    # double sums may differ in the last bits with the summation order; values are compared to 6 digits
+    assert sorted(plain, key=sort_key) == sorted(salted, key=sort_key)
