@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from orrery.plans.cohort_build import build_cohort
-from orrery.session import checkpoint_dir, work_path
+from orrery.session import materialize as write_and_read
+from orrery.session import work_path
 from orrery.sources.cdm import Cdm
 from orrery.sources.study_files import read_study_files
 
@@ -39,10 +40,9 @@ def context(spark: SparkSession, location: str) -> tuple[Cdm, DataFrame]:
     return Cdm(spark, location), read_study_files(spark, location)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder: computed once, lineage cut, safe on executor loss."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: computed once, lineage cut."""
+    return write_and_read(df, name)
 
 
 def built_cohort(spark: SparkSession, location: str, definition: str, cohort_id: int) -> DataFrame:

@@ -21,7 +21,7 @@ from orrery.operators import features as X
 from orrery.operators import models as M
 from orrery.operators import prep as P
 from orrery.plans.cohort_build import build_cohort
-from orrery.session import checkpoint_dir
+from orrery.session import materialize
 from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import cohort_counts, read_cohorts, select_cohort, write_cohort
 from orrery.sources.csvio import read_csv, write_csv
@@ -144,8 +144,7 @@ def run_study(spark: SparkSession, s: StudySettings) -> DataFrame:
     target = select_cohort(cohorts, s.target_id)
     outcome = select_cohort(cohorts, s.outcome_id)
 
-    checkpoint_dir(spark)
-    features = extract_features(cdm, target, s.lookback_days, s.ref_year).checkpoint()
+    features = materialize(extract_features(cdm, target, s.lookback_days, s.ref_year), "features")
     out = s.output.rstrip("/")
     write_csv(features.select(*X.FEATURE_COLUMNS), f"{out}/plp_features")
     feats = read_csv(spark, f"{out}/plp_features", X.feature_schema(X.FEATURE_COLUMNS))

@@ -62,6 +62,19 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in a new folder under the shared working folder and read it back.
+
+    This computes ``df`` once, cuts its lineage (a lost executor recomputes
+    from the written table, not from the sources) and gives later readers
+    column pruning and row-group statistics.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 _shipped: set[int] = set()
 
 
