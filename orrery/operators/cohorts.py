@@ -167,12 +167,14 @@ def count_in_window(
     ``entries`` hold one row per (person, event_date) with the span
     ``period_start``/``period_end``; ``criteria_events`` hold
     ``(person_id, event_id, event_date)``.  With ``within_period`` the event
-    must also lie inside the entry's observation span.  Criteria events are
-    reduced to distinct (person, id, day) before the join.
+    must also lie inside the entry's observation span.  Events are first
+    counted per (person, day) (an event id belongs to one day, so the
+    per-day distinct counts add up exactly), which bounds the join by
+    calendar days however many events a person has.
     """
-    ev = criteria_events.select(
-        F.col("person_id").alias("_cp"), F.col("event_id").alias("_cid"), F.col("event_date").alias("_cdate")
-    ).distinct()
+    per_day = criteria_events.groupBy(F.col("person_id").alias("_cp"), F.col("event_date").alias("_cdate")).agg(
+        F.countDistinct("event_id").alias("_n")
+    )
     d = F.col("_cdate")
     cond = (F.col("person_id") == F.col("_cp")) & (d >= F.date_add("event_date", start_offset)) & (
         d <= F.date_add("event_date", end_offset)
@@ -180,7 +182,9 @@ def count_in_window(
     if within_period:
         cond = cond & (d >= F.col("period_start")) & (d <= F.col("period_end"))
     keys = entries.columns
-    return entries.join(ev, cond, "left").groupBy(*keys).agg(F.countDistinct("_cid").alias("n_matches"))
+    return entries.join(per_day, cond, "left").groupBy(*keys).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_matches")
+    )
 
 
 def any_in_window(
