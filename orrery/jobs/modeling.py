@@ -49,12 +49,17 @@ def preprocessed(spark: SparkSession, location: str, seed: int = S.SEED) -> Data
     return S.materialize(study.preprocess(_labelled(spark, location), seed))
 
 
-def train_test_split(spark: SparkSession, location: str) -> DataFrame:
-    """Subject ids with their exact-size seeded split; sizes are logged."""
-    prepared = preprocessed(spark, location)
+def train_test_split_report(prepared: DataFrame) -> None:
+    """Print the train and test sizes and the feature count of a split frame."""
     sizes = {r["split"]: r["n"] for r in prepared.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_features = len(prepared.columns) - 3
-    log.info("train %s, test %s, features %d", sizes.get("train", 0), sizes.get("test", 0), n_features)
+    print(f"train rows {sizes.get('train', 0)}, test rows {sizes.get('test', 0)}, features {n_features}")
+
+
+def train_test_split(spark: SparkSession, location: str) -> DataFrame:
+    """Subject ids with their exact-size seeded split; sizes and feature count are printed."""
+    prepared = preprocessed(spark, location)
+    train_test_split_report(prepared)
     return prepared.select("subject_id", "split")
 
 
@@ -65,6 +70,7 @@ def assemble_features(spark: SparkSession, location: str) -> DataFrame:
 def preprocess_features(spark: SparkSession, location: str) -> DataFrame:
     """Preprocessed rows with ``split``; train and test are also written as CSV."""
     prepared = preprocessed(spark, location)
+    train_test_split_report(prepared)
     out = S.output_path(spark, location, "split")
     write_csv(prepared.filter(F.col("split") == "train").drop("split"), f"{out}/train")
     write_csv(prepared.filter(F.col("split") == "test").drop("split"), f"{out}/test")

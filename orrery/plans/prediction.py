@@ -20,7 +20,7 @@ from orrery.functions.skew import HOT_KEY_ROWS, hot_keys
 from orrery.operators import features as X
 from orrery.operators import models as M
 from orrery.operators import prep as P
-from orrery.plans.cohort_build import build_cohort
+from orrery.plans.cohort_build import CohortBuildError, build_cohort
 from orrery.session import materialize
 from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import cohort_counts, read_cohorts, select_cohort, write_cohort
@@ -57,14 +57,23 @@ class StudySettings:
 
 
 def generate_cohorts(
-    spark: SparkSession, cdm: Cdm, study_files: DataFrame, definitions: list[tuple[str, int]], cohort_table: str
+    spark: SparkSession, cdm: Cdm, study_files: DataFrame, definitions: list[tuple], cohort_table: str
 ) -> DataFrame:
-    """Build each ``(definition, id)``, replace those ids in the cohort table, report counts."""
-    for path, cid in definitions:
-        write_cohort(build_cohort(cdm, study_files, path, cid), cohort_table, [cid])
-    counts = cohort_counts(spark, read_cohorts(spark, cohort_table), [cid for _, cid in definitions])
+    """Build each ``(definition, id[, label])``, replace those ids in the cohort table, report counts.
+
+    A failure names the cohort's label and id.
+    """
+    labels = {}
+    for path, cid, *rest in definitions:
+        label = rest[0] if rest else path
+        labels[cid] = label
+        try:
+            write_cohort(build_cohort(cdm, study_files, path, cid), cohort_table, [cid])
+        except Exception as exc:
+            raise CohortBuildError(f"cohort {label!r} (id {cid}) could not be generated: {exc}") from exc
+    counts = cohort_counts(spark, read_cohorts(spark, cohort_table), [d[1] for d in definitions])
     for r in counts.collect():
-        log.info("cohort %s: %s rows", r["cohort_definition_id"], r["n_rows"])
+        print(f"cohort {labels[r['cohort_definition_id']]} (id {r['cohort_definition_id']}): {r['n_rows']} rows")
     return counts
 
 
@@ -138,7 +147,11 @@ def run_study(spark: SparkSession, s: StudySettings) -> DataFrame:
         cdm.table(table)  # fails early when a required table or column is absent
     study_files = read_study_files(spark, s.location)
     generate_cohorts(
-        spark, cdm, study_files, [(s.target_definition, s.target_id), (s.outcome_definition, s.outcome_id)], s.cohort_table
+        spark,
+        cdm,
+        study_files,
+        [(s.target_definition, s.target_id, s.target_label), (s.outcome_definition, s.outcome_id, s.outcome_label)],
+        s.cohort_table,
     )
     cohorts = read_cohorts(spark, s.cohort_table)
     target = select_cohort(cohorts, s.target_id)
@@ -161,7 +174,7 @@ def run_study(spark: SparkSession, s: StudySettings) -> DataFrame:
     train = read_csv(spark, f"{out}/train", schema).cache()
     test = read_csv(spark, f"{out}/test", schema).cache()
     n_features = len(schema.fields) - 2
-    log.info("train rows %d, test rows %d, features %d", train.count(), test.count(), n_features)
+    print(f"train rows {train.count()}, test rows {test.count()}, features {n_features}")
 
     results = M.compare_models(train, test, M.study_models(s.seed), "outcome", ["subject_id"])
     train.unpersist()
