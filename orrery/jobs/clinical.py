@@ -15,7 +15,14 @@ from orrery.operators import features as X
 from orrery.operators.concepts import expand_concepts, with_ancestors
 from orrery.operators.prep import feature_profile as profile_of
 from orrery.plans import prediction as study
-from orrery.plans.cohort_build import all_events, build_cohort, evaluate, expanded_codesets, qualified_entries
+from orrery.plans.cohort_build import (
+    all_events,
+    build_cohort,
+    build_cohorts,
+    evaluate,
+    expanded_codesets,
+    qualified_entries,
+)
 from orrery.plans.cohort_spec import parse_definition
 from orrery.session import fresh_work_path
 from orrery.sources import cdm as cdm_source
@@ -116,9 +123,7 @@ def cohort_exit(spark: SparkSession, location: str) -> DataFrame:
 def cohort_build(spark: SparkSession, location: str) -> DataFrame:
     """Target (1) and outcome (2) cohorts."""
     cdm, files = S.context(spark, location)
-    return build_cohort(cdm, files, S.TARGET_DEFINITION, S.TARGET_ID).unionByName(
-        build_cohort(cdm, files, S.OUTCOME_DEFINITION, S.OUTCOME_ID)
-    )
+    return build_cohorts(cdm, files, [(S.TARGET_DEFINITION, S.TARGET_ID), (S.OUTCOME_DEFINITION, S.OUTCOME_ID)])
 
 
 def cohort_inclusion_rules(spark: SparkSession, location: str) -> DataFrame:
@@ -368,12 +373,12 @@ def labelled_features_at_risk(spark: SparkSession, location: str) -> DataFrame:
 def feature_matrix_multi_cohort(spark: SparkSession, location: str) -> DataFrame:
     """Feature matrices of cohorts 1, 3 and 4 in one pass, keyed by cohort and subject."""
     cdm, files = S.context(spark, location)
-    cohorts = (
-        build_cohort(cdm, files, S.TARGET_DEFINITION, S.TARGET_ID)
-        .unionByName(build_cohort(cdm, files, S.PRIOR_DRUG_DEFINITION, S.PRIOR_DRUG_ID))
-        .unionByName(build_cohort(cdm, files, S.CENSORED_DEFINITION, S.CENSORED_ID))
-    )
-    cohorts = S.materialize(cohorts)
+    definitions = [
+        (S.TARGET_DEFINITION, S.TARGET_ID),
+        (S.PRIOR_DRUG_DEFINITION, S.PRIOR_DRUG_ID),
+        (S.CENSORED_DEFINITION, S.CENSORED_ID),
+    ]
+    cohorts = S.materialize(build_cohorts(cdm, files, definitions))
     features = study.extract_features(cdm, cohorts, S.LOOKBACK_DAYS, S.REF_YEAR)
     return features.select("cohort_definition_id", *X.FEATURE_COLUMNS)
 

@@ -20,6 +20,7 @@ from orrery.operators import cohorts as C
 from orrery.functions.sizing import DEFAULT_BROADCAST_ROWS, is_small
 from orrery.operators.concepts import expand_concepts
 from orrery.plans.cohort_spec import CohortSpec, Criterion, InclusionRule, parse_definition
+from orrery.session import materialize
 from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import COHORT_COLUMNS
 from orrery.sources.study_files import concept_set_items, definition_text
@@ -77,9 +78,9 @@ def qualified_entries(cdm: Cdm, spec: CohortSpec, codesets: Codesets | DataFrame
 
     Returns the entries and whether they already hold one row per person.
     """
-    events = all_events(cdm, spec.primary, codesets)
-    periods = cdm.table("observation_period")
-    entries = C.entry_days_in_observation(events, periods, spec.prior_days, spec.post_days)
+    if not isinstance(codesets, Codesets):
+        codesets = Codesets(codesets)
+    entries = tagged_entry_days(cdm, [(0, spec, codesets)]).drop("cohort_definition_id")
     entries = C.limit_entries(entries, spec.primary_limit)
     return entries, spec.primary_limit in ("First", "Last")
 
@@ -111,10 +112,64 @@ def apply_rule(cdm: Cdm, entries: DataFrame, rule: InclusionRule, codesets: Code
     return entries
 
 
-def evaluate(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec, cohort_id: int) -> DataFrame:
-    """The cohort rows of one definition, tagged ``cohort_id``."""
-    codesets = definition_codesets(cdm, study_files, definition, spec)
-    entries, one_per_person = qualified_entries(cdm, spec, codesets)
+def tagged_entry_days(cdm: Cdm, plans: list[tuple[int, CohortSpec, Codesets]]) -> DataFrame:
+    """Entry days of several definitions, scanning each event table once.
+
+    Every definition's primary criteria contribute ``(cohort_definition_id,
+    concept_id)`` rows to one concept table per domain (broadcast when every
+    code set passed its size check); the domain's events are joined to it,
+    reduced to distinct (cohort, person, day) and joined to the observation
+    periods with each definition's PriorDays/PostDays.  Result:
+    ``(cohort_definition_id, person_id, event_date, period_start, period_end)``.
+    """
+    by_domain: dict[str, list[DataFrame]] = {}
+    small: dict[str, bool] = {}
+    for cid, spec, codesets in plans:
+        for crit in spec.primary:
+            concepts = codesets.frame.filter(F.col("codeset_id") == crit.codeset_id).select(
+                F.lit(int(cid)).cast("int").alias("cohort_definition_id"), "concept_id"
+            )
+            by_domain.setdefault(crit.domain, []).append(concepts)
+            small[crit.domain] = small.get(crit.domain, True) and codesets.small
+    parts = []
+    for domain, frames in by_domain.items():
+        dom = C.DOMAINS[domain]
+        concepts = frames[0]
+        for f in frames[1:]:
+            concepts = concepts.unionByName(f)
+        concepts = concepts.distinct()
+        concepts = F.broadcast(concepts) if small[domain] else concepts
+        events = cdm.table(dom.table, ["person_id", dom.concept_col, dom.date_col])
+        parts.append(
+            events.join(concepts, F.col(dom.concept_col) == F.col("concept_id"), "inner").select(
+                "cohort_definition_id", "person_id", F.col(dom.date_col).alias("event_date")
+            )
+        )
+    days = parts[0]
+    for p in parts[1:]:
+        days = days.unionByName(p)
+    days = days.distinct()
+    prior = F.create_map(*[x for cid, spec, _ in plans for x in (F.lit(int(cid)), F.lit(int(spec.prior_days)))])
+    post = F.create_map(*[x for cid, spec, _ in plans for x in (F.lit(int(cid)), F.lit(int(spec.post_days)))])
+    periods = cdm.table("observation_period").select(
+        F.col("person_id").alias("_pp"), "observation_period_start_date", "observation_period_end_date"
+    )
+    cid_col = F.col("cohort_definition_id")
+    cond = (
+        (F.col("person_id") == F.col("_pp"))
+        & (F.col("event_date") >= F.date_add("observation_period_start_date", F.element_at(prior, cid_col)))
+        & (F.col("event_date") <= F.date_sub("observation_period_end_date", F.element_at(post, cid_col)))
+    )
+    return days.join(periods, cond, "inner").groupBy("cohort_definition_id", "person_id", "event_date").agg(
+        F.min("observation_period_start_date").alias("period_start"),
+        F.max("observation_period_end_date").alias("period_end"),
+    )
+
+
+def finish(cdm: Cdm, spec: CohortSpec, codesets: Codesets, entries: DataFrame, cohort_id: int) -> DataFrame:
+    """From entry days in observation to cohort rows: limits, rules, exit, censoring, eras, window."""
+    entries = C.limit_entries(entries, spec.primary_limit)
+    one_per_person = spec.primary_limit in ("First", "Last")
     for rule in spec.inclusion_rules:
         entries = apply_rule(cdm, entries, rule, codesets)
     for kind in (spec.qualified_limit, spec.expression_limit):
@@ -139,6 +194,37 @@ def evaluate(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec
     ).select(*COHORT_COLUMNS)
 
 
+def evaluate(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec, cohort_id: int) -> DataFrame:
+    """The cohort rows of one definition, tagged ``cohort_id``."""
+    codesets = definition_codesets(cdm, study_files, definition, spec)
+    entries = tagged_entry_days(cdm, [(cohort_id, spec, codesets)]).drop("cohort_definition_id")
+    return finish(cdm, spec, codesets, entries, cohort_id)
+
+
+def build_cohorts(cdm: Cdm, study_files: DataFrame, definitions: list[tuple[str, int]]) -> DataFrame:
+    """Cohort rows of several ``(definition path, cohort id)`` pairs, event tables scanned once.
+
+    The shared entry stage is written to the working folder once and every
+    definition is finished from it.
+    """
+    if len(definitions) == 1:
+        return build_cohort(cdm, study_files, *definitions[0])
+    plans = []
+    for path, cid in definitions:
+        try:
+            spec = parse_definition(definition_text(study_files, path))
+            plans.append((cid, spec, definition_codesets(cdm, study_files, path, spec)))
+        except Exception as exc:
+            raise CohortBuildError(f"cohort {path!r} (id {cid}) failed to build: {exc}") from exc
+    tagged = materialize(tagged_entry_days(cdm, plans), "entry-days")
+    out = None
+    for cid, spec, codesets in plans:
+        entries = tagged.filter(F.col("cohort_definition_id") == int(cid)).drop("cohort_definition_id")
+        rows = finish(cdm, spec, codesets, entries, cid)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def build_cohort(cdm: Cdm, study_files: DataFrame, definition: str, cohort_id: int) -> DataFrame:
     """Parse ``definition`` (a study-file path) and evaluate it as cohort ``cohort_id``."""
     try:

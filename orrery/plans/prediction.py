@@ -20,7 +20,7 @@ from orrery.functions.skew import HOT_KEY_ROWS, hot_keys
 from orrery.operators import features as X
 from orrery.operators import models as M
 from orrery.operators import prep as P
-from orrery.plans.cohort_build import CohortBuildError, build_cohort
+from orrery.plans.cohort_build import CohortBuildError, build_cohorts
 from orrery.session import materialize
 from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import cohort_counts, read_cohorts, select_cohort, write_cohort
@@ -63,14 +63,17 @@ def generate_cohorts(
 
     A failure names the cohort's label and id.
     """
-    labels = {}
-    for path, cid, *rest in definitions:
-        label = rest[0] if rest else path
-        labels[cid] = label
+    labels = {d[1]: (d[2] if len(d) > 2 else d[0]) for d in definitions}
+    try:
+        cohorts = build_cohorts(cdm, study_files, [(d[0], d[1]) for d in definitions])
+    except CohortBuildError as exc:
+        named = ", ".join(f"{labels[cid]!r} (id {cid})" for cid in labels)
+        raise CohortBuildError(f"generating cohorts {named} failed: {exc}") from exc
+    for cid in labels:
         try:
-            write_cohort(build_cohort(cdm, study_files, path, cid), cohort_table, [cid])
+            write_cohort(cohorts, cohort_table, [cid])
         except Exception as exc:
-            raise CohortBuildError(f"cohort {label!r} (id {cid}) could not be generated: {exc}") from exc
+            raise CohortBuildError(f"cohort {labels[cid]!r} (id {cid}) could not be generated: {exc}") from exc
     counts = cohort_counts(spark, read_cohorts(spark, cohort_table), [d[1] for d in definitions])
     for r in counts.collect():
         print(f"cohort {labels[r['cohort_definition_id']]} (id {r['cohort_definition_id']}): {r['n_rows']} rows")
