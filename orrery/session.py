@@ -38,10 +38,18 @@ def build_session(master: str | None = None, app_name: str = "orrery", **conf: s
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set a private one only in local mode."""
+    """The shared checkpoint folder; set a private one only in local mode.
+
+    The configured ``spark.checkpoint.dir`` comes first: it is the same for
+    every session of the cluster, so progress kept below it (streaming
+    checkpoints, the cohort table) is found again after a restart.  The
+    context's own checkpoint folder adds a per-context random subfolder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
