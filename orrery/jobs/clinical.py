@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from orrery.plans.cohort_spec import parse_definition
 from orrery.session import fresh_work_path
 from orrery.sources import cdm as cdm_source
 from orrery.sources.cohort_table import cohort_counts as counts_of
-from orrery.sources.cohort_table import read_cohorts, select_cohort, write_cohort
+from orrery.sources.cohort_table import read_cohorts, select_cohort
 from orrery.sources.csvio import read_csv, write_csv
 from orrery.sources.study_files import (
     concept_set_items as items_of,
@@ -35,8 +34,6 @@ from orrery.sources.study_files import (
     invalid_definitions,
 )
 
-log = logging.getLogger(__name__)
-
 # --- sources -----------------------------------------------------------------
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,6 @@ from orrery.plans import prediction as study
 from orrery.session import fresh_work_path
 from orrery.sources.csvio import write_csv
 
-log = logging.getLogger(__name__)
-
-MODEL_EXCLUDE = ["subject_id", "split"]
-
-
 def _labelled(spark: SparkSession, location: str) -> DataFrame:
     return S.materialize(clinical.labelled_matrix(spark, location))
 

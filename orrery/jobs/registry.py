@@ -1,12 +1,24 @@
-"""Job names mapped to their functions, for tools that run jobs by name."""
+"""Job names mapped to their functions, for tools that run jobs by name.
+
+A job is a public function of ``orrery.jobs.clinical``, ``modeling`` or
+``census`` whose parameters are exactly ``(spark, location)``.
+"""
 
 from __future__ import annotations
 
+import inspect
+
 from orrery.jobs import census, clinical, modeling
 
-JOBS = {
-    name: getattr(module, name)
-    for module in (clinical, modeling, census)
-    for name in dir(module)
-    if not name.startswith("_") and callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__
-}
+
+def _jobs_of(module) -> dict:
+    found = {}
+    for name, fn in vars(module).items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+            continue
+        if list(inspect.signature(fn).parameters) == ["spark", "location"]:
+            found[name] = fn
+    return found
+
+
+JOBS = {**_jobs_of(clinical), **_jobs_of(modeling), **_jobs_of(census)}

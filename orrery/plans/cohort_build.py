@@ -11,7 +11,6 @@ merge into eras with the padding; finally the calendar censor window clips.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,6 @@ from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import COHORT_COLUMNS
 from orrery.sources.study_files import concept_set_items, definition_text
 
-log = logging.getLogger(__name__)
-
 
 class CohortBuildError(RuntimeError):
     """A cohort failed to build; the message names its label and id."""

@@ -10,7 +10,6 @@ cohort table) and read back, which cuts the lineage between stages.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,6 @@ from orrery.sources.cohort_table import cohort_counts, read_cohorts, select_coho
 from orrery.sources.csvio import read_csv, write_csv
 from orrery.sources.study_files import read_study_files
 
-log = logging.getLogger(__name__)
-
-ID_COLUMNS = ["subject_id", "outcome", "split"]
-
-
 @dataclass(frozen=True)
 class StudySettings:
     """Settings of one prediction study.
