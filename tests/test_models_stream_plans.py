@@ -104,3 +104,20 @@ def test_feature_plans_have_no_cross_join_or_python(spark):
     scan = spark.read.parquet(f"{loc}/drug_exposure.parquet")
     assert "sig" not in _plan(clinical.drug_features(spark, loc))  # unused wide text column is pruned
     assert scan.count() > 0
+
+
+def test_cohort_selection_prunes_partitions_and_builds_have_no_cross_join(spark):
+    loc = sf_dir("0.01")
+    from orrery.jobs import census
+    from orrery.sources.cohort_table import read_cohorts, select_cohort, write_cohort
+
+    path = os.path.join(tempfile.mkdtemp(), "cohort")
+    cohorts = clinical.cohort_build(spark, loc)
+    write_cohort(cohorts, path, [1, 2])
+    selected = select_cohort(read_cohorts(spark, path), 1)
+    plan = _plan(selected)
+    assert "PartitionFilters: [isnotnull(cohort_definition_id" in plan and "(cohort_definition_id" in plan
+    assert selected.count() == cohorts.filter("cohort_definition_id = 1").count()
+    for df in (cohorts, clinical.multi_domain_cohort(spark, loc), census.minmax_normalize(spark, loc)):
+        text = _plan(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
