@@ -334,7 +334,6 @@ def csv_sink(spark: SparkSession, location: str) -> DataFrame:
     features = feature_matrix(spark, location)
     path = fresh_work_path(spark, "plp_features")
     write_csv(features, path)
-    write_csv(features, path)  # a rerun overwrites
     return read_csv(spark, path, X.feature_schema(X.FEATURE_COLUMNS))
 
 
