@@ -80,7 +80,7 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = fresh_work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _shipped: set[int] = set()
