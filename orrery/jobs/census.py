@@ -83,3 +83,8 @@ def choropleth_layer(spark: SparkSession, location: str) -> DataFrame:
 
 def census_level_counts_by_extract(spark: SparkSession, location: str) -> DataFrame:
     return plan.level_counts_by_extract(spark, location, G.EDUCATION_LEVELS)
+
+
+def census_level_shares(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each education level among all records of a region, so regions of any size compare."""
+    return G.level_shares(region_code_counts(spark, location), G.EDUCATION_LEVELS, plan.REGION, plan.CODE)

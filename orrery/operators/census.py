@@ -113,3 +113,18 @@ def choropleth_layer(
         "geometry",
     )
     return levels.unionByName(base)
+
+
+def level_shares(code_counts: DataFrame, mapping: dict[str, list[int]] = EDUCATION_LEVELS, region: str = "ENUTS2_2013", code: str = "EDUCPL") -> DataFrame:
+    """Per (region, level): ``count``, the region's ``n_records`` (all codes) and ``share`` = count / n_records.
+
+    ``code_counts`` is ``count_by`` output (one row per region and code, so
+    small); region totals include records whose code has no level, and a
+    null region is matched null-safely as its own group.
+    """
+    totals = code_counts.groupBy(F.col(region).alias("_r")).agg(F.sum("n_records").cast("bigint").alias("n_records"))
+    levels = sum_by_level(drop_unmapped(recode(code_counts, code, mapping)), region)
+    joined = levels.join(F.broadcast(totals), F.col(region).eqNullSafe(F.col("_r")), "inner")
+    return joined.select(
+        region, "level", "count", "n_records", (F.col("count") / F.col("n_records")).cast("double").alias("share")
+    )
