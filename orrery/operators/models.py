@@ -28,6 +28,15 @@ BOOST_DEPTH = 5
 BOOST_ETA = 0.1
 
 
+# Label metadata declaring a binary nominal attribute, so a training set that
+# happens to hold one class still yields two-class models.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+
+
+def binary_label(column: str):
+    return F.col(column).cast("double").alias("label", metadata=BINARY_LABEL)
+
+
 def feature_columns(df: DataFrame, exclude: list[str]) -> list[str]:
     return [c for c in df.columns if c not in exclude]
 
@@ -78,7 +87,7 @@ def fit(train: DataFrame, estimator, label: str = "outcome", exclude: list[str]
     exclude = list(exclude or []) + [label]
     cols = feature_columns(train, exclude)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"), estimator])
-    return pipe.fit(train.withColumn("label", F.col(label).cast("double")))
+    return pipe.fit(train.withColumn("label", binary_label(label)))
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -169,7 +178,7 @@ def tune(
     exclude = list(exclude or []) + [label]
     cols = feature_columns(train, exclude + ["_fold"])
     data = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(
-        train.withColumn("label", F.col(label).cast("double")).withColumn(
+        train.withColumn("label", binary_label(label)).withColumn(
             "_fold", F.pmod(split_hash(F.col(key), seed), F.lit(folds)).cast("int")
         )
     )
