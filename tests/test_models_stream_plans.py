@@ -121,3 +121,10 @@ def test_cohort_selection_prunes_partitions_and_builds_have_no_cross_join(spark)
     for df in (cohorts, clinical.multi_domain_cohort(spark, loc), census.minmax_normalize(spark, loc)):
         text = _plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_one_class_training_rows_still_give_two_class_scores(spark):
+    rows = spark.createDataFrame([(i, float(i), 0) for i in range(12)], "subject_id bigint, x double, outcome int")
+    model = M.fit(rows, M.random_forest(trees=5, depth=2, seed=1), "outcome", ["subject_id"])
+    risks = [r.risk for r in M.score(model, rows, ["subject_id"]).collect()]
+    assert len(risks) == 12 and all(r == 0.0 for r in risks)
