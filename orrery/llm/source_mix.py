@@ -102,7 +102,7 @@ def mix_sources(
     )
     most, width, levels = sources.agg(F.max("n")).first()[0] or 0, GROUP, []
     while most:
-        group = F.pmod(F.xxhash64(F.lit(width), "doc.key", "doc.row"), F.ceil(F.col("n") / width))
+        group = F.pmod(F.xxhash64(F.lit(width), "doc.key"), F.ceil(F.col("n") / width))
         # Large documents meet first: what stays open at the end is then seldom one of them.
         order = lambda a, b: F.when(a["size"] != b["size"], F.signum(b["size"] - a["size"])).otherwise(
             F.when(a["key"] != b["key"], F.when(a["key"] < b["key"], -1).otherwise(1)).otherwise(F.signum((a["row"] - b["row"]).cast("double")))
