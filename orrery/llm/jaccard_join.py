@@ -182,26 +182,25 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     shared = materialize(shared, "shared-segments").join(members.where("id = first").select("id", "n"), "id")
     shared = materialize(shared, "segments")
 
-    links = None
-    labels = members.select("id", F.col("id").alias("group")).where("false")
-    # A partner of size n differs in n/3 at most, and each difference spoils one segment at most.
+    # A partner of a set of size n differs in n/3 at most, and each difference spoils one segment at most.
     enough = F.col("shared") >= F.greatest(F.lit(1), F.col("filled") - F.floor(F.col("n") / 3))
-    for end in (F.min, F.max, None):
-        grouped = materialize(shared.join(labels, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
-        mixed = grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high"), *([end(F.struct("group", "id")).alias("hub")] if end else [])).where("low < high")
-        mixed = materialize(mixed, "mixed-segments")
-        open_ = grouped.join(mixed, "segment")
-        if end:
-            counted = open_.where("hub.group <> group").groupBy("id", F.col("hub.id").alias("hub")).agg(F.count(F.lit(1)).alias("shared"), F.min("filled").alias("filled"), F.max("n").alias("n"))
-            pairs = counted.where(enough).groupBy("id").agg(F.max_by("hub", "shared").alias("hub")).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        else:
-            open_ = materialize(open_.select("segment", "id", "group", "filled", "n"), "open-segments")
-            other = open_.select("segment", F.col("id").alias("b"), F.col("group").alias("other"))
-            counted = open_.join(other, "segment").where("id < b and group <> other").groupBy(F.col("id").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared"), F.min("filled").alias("filled"), F.max("n").alias("n"))
-            pairs = counted.where(enough).select("a", "b")
-        found = _verified(pairs, texts)
-        links = found if links is None else links.union(found)
-        labels = materialize(connected_components(links).toDF("id", "group"), "groups")
-    return members.join(labels.toDF("first", "group"), "first", "left").select(
+    tally = [F.count(F.lit(1)).alias("shared"), F.min("filled").alias("filled"), F.max("n").alias("n")]
+
+    # First every set meets the one with the smallest id of those it shares most segments with.
+    hubs = materialize(shared.groupBy("segment").agg(F.min("id").alias("hub")), "segment-hubs")
+    meetings = shared.join(hubs, "segment").where("hub < id").groupBy("id", "hub").agg(*tally).where(enough)
+    links = _verified(meetings.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")), texts)
+    groups = materialize(connected_components(links).toDF("id", "group"), "groups")
+
+    # What is left to compare are pairs of different groups.
+    grouped = materialize(shared.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
+    mixed = materialize(grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("segment"), "mixed-segments")
+    left = materialize(grouped.join(mixed, "segment"), "open-segments")
+    right = left.select("segment", F.col("id").alias("b"), F.col("group").alias("other"))
+    pairs = left.join(right, "segment").where("id < b and group <> other").groupBy(F.col("id").alias("a"), "b").agg(*tally).where(enough)
+    more = _verified(pairs.select("a", "b"), texts)
+    if more.take(1):
+        groups = materialize(connected_components(links.union(more)).toDF("id", "group"), "groups")
+    return members.join(groups.toDF("first", "group"), "first", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("group", "first").alias("component_id")
     )
