@@ -35,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; other columns stay, and so do all documents."""
     kept = repeat_removal.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    # A cut can fall inside a character; what is left of it goes too.
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.decode("kept", "UTF-8"), "�", ""))
+    # A cut can fall inside a character; the bytes left of it become replacement characters, and these go too.
+    valid = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(valid, "\ufffd", ""))
     shortened = docs.join(kept, "doc_id", "left").withColumn("text", text)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
