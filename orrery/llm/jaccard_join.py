@@ -3,14 +3,14 @@
 Two sets that are alike differ in few n-grams.  Cut all n-grams by hash into
 more segments than that, and some segments of the two sets are equal.  The
 number of segments depends on the size, so sets are joined by size band, each
-with its own band and the one below.  Equal segments are counted per pair;
-a pair with fewer than its sizes imply is out, and the others are verified on
-the whole sets.
+with its own band and the one below.  Each set is looked up by as few and as
+rare segments as still find every partner, and what meets is verified on the
+whole sets.
 
 Large groups of copies aren't expanded into pairs.  Equal sets are joined
 once.  Then every set is compared with the first of those that it shares
 segments with, and only pairs that this leaves in different groups are
-counted and verified.
+verified one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
@@ -72,7 +72,7 @@ def band_segments() -> tuple[np.ndarray, np.ndarray]:
 
 
 def segment_entries(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every segment with n-grams, in both bands of a set: its text, hash, and how many the set has in that band."""
+    """Of every segment with n-grams, in both bands of a set: its text, hash, and twice the set's number of them in that band, plus 1 in odd bands."""
     starts, segments = band_segments()
     sizes = np.diff(firsts)
     of = np.repeat(np.arange(len(sizes)), sizes)
@@ -91,7 +91,8 @@ def segment_entries(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray,
         content = sums[at[stops - 1] + 1] - sums[at[heads]] if len(heads) else np.zeros(0, np.uint64)
         label = (part[heads] * 256 + scheme[own[heads]]).astype(np.uint64)
         filled = np.bincount(own[heads], minlength=len(sizes))
-        out.append((own[heads], mix(content ^ mix(label + np.uint64(1))), filled[own[heads]]))
+        of_set = own[heads]
+        out.append((of_set, mix(content ^ mix(label + np.uint64(1))), 2 * filled[of_set] + (scheme[of_set] & 1)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -137,6 +138,23 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"segment": segment, "id": ids[kept], "filled": filled[kept]})
 
 
+def _rarest(shared: DataFrame) -> DataFrame:
+    """(segment, id): the segments by which each set has to be found, the rarest it has.
+
+    A partner of a set of size n differs in n/3 n-grams at most, and each
+    spoils one segment at most.  So of any n/3 + 1 segments one is common, and
+    if all sets choose their rarest, the rarest common one is chosen by both.
+    Segments that no other set has come first.  A set that shares only a
+    passage with others has enough of these and needs no others.
+    """
+    sizes = materialize(shared.groupBy("segment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "segment-sizes")
+    of_set = Window.partitionBy("id", "filled")
+    alone = F.floor(F.col("filled") / 2) - F.count(F.lit(1)).over(of_set)
+    place = F.row_number().over(of_set.orderBy("sets", "segment"))
+    ranked = shared.join(sizes, "segment").withColumn("alone", alone).withColumn("place", place)
+    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar."""
     pairs = materialize(pairs, "pairs")
@@ -180,25 +198,21 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     entries = texts.where("id is not null").mapInArrow(_entries(buckets), "bucket int, low binary, ids binary, filled binary")
     shared = entries.groupBy("bucket").applyInArrow(_shared, "segment bigint, id bigint, filled int")
     shared = materialize(shared, "shared-segments").join(members.where("id = first").select("id", "n"), "id")
-    shared = materialize(shared, "segments")
-
-    # A partner of a set of size n differs in n/3 at most, and each difference spoils one segment at most.
-    enough = F.col("shared") >= F.greatest(F.lit(1), F.col("filled") - F.floor(F.col("n") / 3))
-    tally = [F.count(F.lit(1)).alias("shared"), F.min("filled").alias("filled"), F.max("n").alias("n")]
+    chosen = materialize(_rarest(materialize(shared, "segments")), "chosen-segments")
 
     # First every set meets the one with the smallest id of those it shares most segments with.
-    hubs = materialize(shared.groupBy("segment").agg(F.min("id").alias("hub")), "segment-hubs")
-    meetings = shared.join(hubs, "segment").where("hub < id").groupBy("id", "hub").agg(*tally).where(enough)
+    hubs = materialize(chosen.groupBy("segment").agg(F.min("id").alias("hub")), "segment-hubs")
+    meetings = chosen.join(hubs, "segment").where("hub < id").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"))
     links = _verified(meetings.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")), texts)
     groups = materialize(connected_components(links).toDF("id", "group"), "groups")
 
     # What is left to compare are pairs of different groups.
-    grouped = materialize(shared.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
+    grouped = materialize(chosen.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
     mixed = materialize(grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("segment"), "mixed-segments")
     left = materialize(grouped.join(mixed, "segment"), "open-segments")
     right = left.select("segment", F.col("id").alias("b"), F.col("group").alias("other"))
-    pairs = left.join(right, "segment").where("id < b and group <> other").groupBy(F.col("id").alias("a"), "b").agg(*tally).where(enough)
-    more = _verified(pairs.select("a", "b"), texts)
+    pairs = left.join(right, "segment").where("id < b and group <> other").select(F.col("id").alias("a"), "b").distinct()
+    more = _verified(pairs, texts)
     if more.take(1):
         groups = materialize(connected_components(links.union(more)).toDF("id", "group"), "groups")
     return members.join(groups.toDF("first", "group"), "first", "left").select(
