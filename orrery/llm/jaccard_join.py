@@ -8,7 +8,7 @@ rare segments as still find every partner, and what meets is verified on the
 whole sets.
 
 Large groups of copies aren't expanded into pairs.  Equal sets are joined
-once.  Then every set is compared with the first of those that it shares
+once.  Then every set is compared with one of those that it shares
 segments with, and only pairs that this leaves in different groups are
 verified one by one.
 """
@@ -139,20 +139,21 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _rarest(shared: DataFrame) -> DataFrame:
-    """(segment, id): the segments by which each set has to be found, the rarest it has.
+    """(segment, id, reach): the segments by which each set has to be found, the rarest it has.
 
     A partner of a set of size n differs in n/3 n-grams at most, and each
     spoils one segment at most.  So of any n/3 + 1 segments one is common, and
     if all sets choose their rarest, the rarest common one is chosen by both.
     Segments that no other set has come first.  A set that shares only a
     passage with others has enough of these and needs no others.
+    ``reach`` sums how many sets have each of the set's segments.
     """
     sizes = materialize(shared.groupBy("segment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "segment-sizes")
     of_set = Window.partitionBy("id", "filled")
     alone = F.floor(F.col("filled") / 2) - F.count(F.lit(1)).over(of_set)
     place = F.row_number().over(of_set.orderBy("sets", "segment"))
-    ranked = shared.join(sizes, "segment").withColumn("alone", alone).withColumn("place", place)
-    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id")
+    ranked = shared.join(sizes, "segment").withColumn("alone", alone).withColumn("place", place).withColumn("reach", F.sum("sets").over(of_set))
+    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id", "reach")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,10 +201,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     shared = materialize(shared, "shared-segments").join(members.where("id = first").select("id", "n"), "id")
     chosen = materialize(_rarest(materialize(shared, "segments")), "chosen-segments")
 
-    # First every set meets the one with the smallest id of those it shares most segments with.
-    hubs = materialize(chosen.groupBy("segment").agg(F.min("id").alias("hub")), "segment-hubs")
-    meetings = chosen.join(hubs, "segment").where("hub < id").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"))
-    links = _verified(meetings.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b")), texts)
+    # First every set meets the one of widest reach that it shares segments with: of edited copies, the original.
+    hubs = materialize(chosen.groupBy("segment").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("hub")), "segment-hubs")
+    meetings = chosen.join(hubs, "segment").where("hub <> id").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"))
+    links = _verified(meetings.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub")).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), texts)
     groups = materialize(connected_components(links).toDF("id", "group"), "groups")
 
     # What is left to compare are pairs of different groups.
