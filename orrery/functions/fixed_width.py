@@ -12,12 +12,12 @@ def strip_line_end(line: Column) -> Column:
 
 
 def integer_field(line: Column, start: Column | int, width: Column | int) -> Column:
-    """The field as ``bigint`` (no implied decimals)."""
+    """The field as ``bigint`` (no implied decimals); a number beyond ``bigint`` raises an error in ANSI mode, Spark's default."""
     start_c = start if isinstance(start, Column) else F.lit(start)
     width_c = width if isinstance(width, Column) else F.lit(width)
     raw = F.trim(F.substring(line, start_c, width_c))
     fits = F.length(line) >= start_c + width_c - 1
-    return F.when(fits & raw.rlike("^[0-9]{1,18}$"), raw.cast("bigint"))
+    return F.when(fits & raw.rlike("^[0-9]+$"), raw.cast("bigint"))
 
 
 def decimal_field(line: Column, start: Column | int, width: Column | int, decimals: int) -> Column:
@@ -26,5 +26,5 @@ def decimal_field(line: Column, start: Column | int, width: Column | int, decima
     width_c = width if isinstance(width, Column) else F.lit(width)
     raw = F.trim(F.substring(line, start_c, width_c))
     fits = F.length(line) >= start_c + width_c - 1
-    scaled = F.when(fits & raw.rlike("^[0-9]{1,18}$"), raw.cast("bigint")).cast("double") / F.lit(10.0**decimals)
+    scaled = F.when(fits & raw.rlike("^[0-9]+$"), raw.cast("bigint")).cast("double") / F.lit(10.0**decimals)
     return scaled

@@ -223,9 +223,12 @@ def measurement_features(
     """``max_measurement_value``, ``max_common_unit`` over window measurements with a hierarchy row."""
     ev = measurement.select(
         "person_id", F.col("measurement_concept_id").alias("concept_id"), "measurement_date", "value_as_number", "unit_concept_id"
-    ).join(hierarchy.counts.select("concept_id"), "concept_id", "left_semi")
+    )
     win = lookback(cohort, ev, "measurement_date", days, hot)
-    return win.groupBy(*KEYS).agg(
+    # One row per entry and concept meets the hierarchy, never a raw measurement.
+    largest = [F.max("value_as_number").alias("value_as_number"), F.max("unit_concept_id").alias("unit_concept_id")]
+    known = win.groupBy(*KEYS, "concept_id").agg(*largest).join(hierarchy.counts.select("concept_id"), "concept_id", "left_semi")
+    return known.groupBy(*KEYS).agg(
         F.max("value_as_number").alias("max_measurement_value"), F.max("unit_concept_id").alias("max_common_unit")
     )
 

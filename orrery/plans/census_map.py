@@ -65,10 +65,17 @@ def indicator_map(spark: SparkSession, s: CensusSettings) -> DataFrame:
     """``(level, region_code, region_name, count, norm, geometry)`` for each shape region.
 
     Min and max are taken over every count of the level, including regions
-    without a shape; rows without a shape are dropped afterwards.
+    without a shape; rows without a shape are dropped afterwards.  An extract
+    without records or a country without shapes raises ``ValueError`` before
+    anything is written.
     """
+    regions = shapes(spark, s)
+    if regions.isEmpty():
+        raise ValueError(f"no region of {s.country!r} has a shape in {s.boundaries_table!r}")
+    if records(spark, s).isEmpty():
+        raise ValueError(f"{s.records_table!r} has no records of extract {s.extract_id!r}")
     counts = region_level_counts(region_code_counts(spark, s), s.levels)
-    joined = G.join_boundaries(counts, shapes(spark, s), list(s.levels), REGION)
+    joined = G.join_boundaries(counts, regions, list(s.levels), REGION)
     scaled = G.minmax(joined, "count", "level", "norm")
     out = scaled.filter(F.col("geometry").isNotNull()).select(
         "level", "region_code", "region_name", "count", "norm", "geometry"

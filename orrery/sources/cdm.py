@@ -145,34 +145,15 @@ def table_path_candidates(location: str, table: str) -> list[str]:
     return [f"{base}/{table}.parquet", f"{base}/{table}"]
 
 
-_schemas: dict[tuple[str, int], object] = {}
 
 
-def _modified(spark: SparkSession, path: str) -> int | None:
-    """Modification time of ``path`` from the file system, or None when it does not exist."""
+def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet table with the schema that its files have now; None when it does not exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet table, inferring its schema once per (path, modification time).
-
-    Schema inference reads file footers in a Spark job; later reads of the
-    unchanged table pass the remembered schema instead.  None when absent.
-    """
-    stamp = _modified(spark, path)
-    if stamp is None:
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return None
-    key = (path, stamp)
-    if key in _schemas:
-        return spark.read.schema(_schemas[key]).parquet(path)
-    df = spark.read.parquet(path)
-    _schemas[key] = df.schema
-    return df
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:

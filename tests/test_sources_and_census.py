@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from orrery.functions.colors import ramp_fill
 from orrery.operators import census as G
+from orrery.plans.census_map import CensusSettings, indicator_map
 from orrery.sources import cdm
 from orrery.sources.cohort_table import COHORT_COLUMNS, COHORT_SCHEMA, cohort_counts, read_cohorts, write_cohort
 from orrery.sources.csvio import read_csv, write_csv
@@ -102,6 +103,36 @@ def test_fixed_width_fields(spark):
     assert got == [(101, 12, 12.5), (101, 12, 12.5), (101, None, 12.5), (None, 12, None), (101, 12, None)]
 
 
+def test_wide_fixed_width_numbers_stay_whole(spark):
+    layout = [{"name": "N", "start_pos": 1, "width": 19, "decimals": 0}]
+    cut = lambda x: cut_records(spark.createDataFrame([(x,)], "line string"), layout).first()[0]
+    assert (cut("0000000000000000042"), cut("9000000000000000001")) == (42, 9000000000000000001)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|CAST_OVERFLOW"):
+        cut("9999999999999999999")
+
+
+def test_cdm_read_sees_a_replaced_file(spark, tmp_path):
+    person = spark.read.parquet(f"{sf_dir('0.01')}/person.parquet").limit(5)
+    target = tmp_path / "person.parquet"
+    person.coalesce(1).write.parquet(str(target))
+    assert cdm.read_cdm(spark, str(tmp_path), "person").count() == 5
+    stamp = os.stat(target)
+    person.drop("year_of_birth").coalesce(1).write.mode("overwrite").parquet(str(target))
+    os.utime(target, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    with pytest.raises(cdm.SchemaMismatchError, match="year_of_birth"):
+        cdm.read_cdm(spark, str(tmp_path), "person")
+
+
+@pytest.mark.parametrize("missing", [{"country": "Nowhere"}, {"extract_id": "cx1900"}])
+def test_missing_census_input_keeps_the_old_map(spark, tmp_path, missing):
+    kept = tmp_path / "map"
+    spark.range(3).write.parquet(str(kept))
+    settings = {"location": sf_dir("0.01"), "extract_id": "cx2021", "country": "Aurelia", "output": str(kept)} | missing
+    with pytest.raises(Exception, match="Nowhere|cx1900"):
+        indicator_map(spark, CensusSettings(**settings))
+    assert spark.read.parquet(str(kept)).count() == 3
+
+
 def test_csv_round_trip_keeps_all_null_numeric_columns(spark):
     df = spark.createDataFrame([(1, None, 2.5), (2, None, None)], "id bigint, empty bigint, x double")
     path = os.path.join(tempfile.mkdtemp(), "out")
