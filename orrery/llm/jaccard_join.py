@@ -7,6 +7,10 @@ with its own band and the one below.  Each set is looked up by as few and as
 rare segments as still find every partner, and what meets is verified on the
 whole sets.
 
+Sets that merely share a passage meet as well.  An n-gram that no other set
+has can't be common to any pair, so counting these n-grams rules most such
+sets out before any pair is made.
+
 Large groups of copies aren't expanded into pairs.  Equal sets are joined
 once.  Then every set is compared with one of those that it shares
 segments with, and only pairs that this leaves in different groups are
@@ -30,6 +34,8 @@ WORDS = 5
 # Similarity as a fraction: 100 * common >= 75 * union.
 SIMILAR = (3, 4)
 BROADCAST_IDS = 500_000
+# 64-bit words of a set's parity bits.
+PARITY = [f"parity{i}" for i in range(8)]
 
 
 def shingle_sets(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -96,12 +102,24 @@ def segment_entries(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def parity_bits(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Of every set, a row of 64-bit words: whether an odd number of its n-grams fall on each bit.
+
+    Two sets have at least as many n-grams in only one of them as they have different bits.
+    """
+    width, n = 64 * len(PARITY), len(firsts) - 1
+    slots = np.repeat(np.arange(n) * width, np.diff(firsts)) + (mix(values.copy()) % np.uint64(width)).astype(np.int64)
+    odd = (np.bincount(slots, minlength=n * width) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(n, len(PARITY))
+
+
 def _summaries(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(frames):
         values, firsts = shingle_sets(batch)
         sums = [np.append(np.uint64(0), np.cumsum(mix(values ^ np.uint64(salt)))) for salt in (1, 2)]
         a, b = ((s[firsts[1:]] - s[firsts[:-1]]).view(np.int64) for s in sums)
-        yield pa.RecordBatch.from_arrays([batch.ids, pa.array(np.diff(firsts)), pa.array(a), pa.array(b)], ["id", "n", "h1", "h2"])
+        parity = [pa.array(word) for word in parity_bits(values, firsts).T]
+        yield pa.RecordBatch.from_arrays([batch.ids, pa.array(np.diff(firsts)), pa.array(a), pa.array(b), *parity], ["id", "n", "h1", "h2", *PARITY])
 
 
 def _entries(buckets: int):
@@ -153,14 +171,34 @@ def _rarest(shared: DataFrame) -> DataFrame:
     alone = F.floor(F.col("filled") / 2) - F.count(F.lit(1)).over(of_set)
     place = F.row_number().over(of_set.orderBy("sets", "segment"))
     ranked = shared.join(sizes, "segment").withColumn("alone", alone).withColumn("place", place).withColumn("reach", F.sum("sets").over(of_set))
-    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id", "reach")
+    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id", "n", "reach")
+
+
+def _of_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids, which are broadcast if they are few."""
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id")
+
+
+def _with_partners(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of ``chosen`` whose set can be similar to another there, with ``common``: how many of its n-grams others there have."""
+
+    def grams(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(frames):
+            values, firsts = shingle_sets(batch)
+            of = np.repeat(np.arange(len(batch)), np.diff(firsts))
+            yield pa.RecordBatch.from_arrays([batch.ids.take(pa.array(of)), pa.array(values.view(np.int64))], ["id", "gram"])
+
+    ids = materialize(chosen.select("id").distinct(), "chosen-ids")
+    by_gram = _of_texts(texts, ids).mapInArrow(grams, "id bigint, gram bigint").groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("id").alias("id"))
+    own = by_gram.where("sets = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    common = F.col("n") - F.coalesce("own", F.lit(0))
+    return chosen.join(materialize(own, "own-grams"), "id", "left").withColumn("common", common).drop("own").where(F.col("common") * SIMILAR[1] >= F.col("n") * SIMILAR[0])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar."""
     pairs = materialize(pairs, "pairs")
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    few = ids.count() <= BROADCAST_IDS
 
     def sets(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(frames):
@@ -177,7 +215,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 similar.append(SIMILAR[1] * common >= SIMILAR[0] * (len(x) + len(y) - common))
             yield frame.filter(pa.array(similar, pa.bool_())).select([0, 1])
 
-    grams = materialize(texts.join(F.broadcast(ids) if few else ids, "id").mapInArrow(sets, "id bigint, grams binary"), "pair-sets")
+    grams = materialize(_of_texts(texts, ids).mapInArrow(sets, "id bigint, grams binary"), "pair-sets")
     both = pairs.join(grams.toDF("a", "x"), "a").join(grams.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return materialize(both.mapInArrow(check, "a bigint, b bigint"), "similar")
 
@@ -191,7 +229,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     links reach.  Ids are numbers without repeats; other columns are not looked at.
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(texts.mapInArrow(_summaries, "id bigint, n bigint, h1 bigint, h2 bigint"), "sets")
+    sets = materialize(texts.mapInArrow(_summaries, "id bigint, n bigint, h1 bigint, h2 bigint" + "".join(f", {c} bigint" for c in PARITY)), "sets")
     firsts = materialize(sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "set-firsts")
     members = materialize(sets.join(firsts, ["n", "h1", "h2"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "set-members")
     total = sets.agg(F.sum("n")).first()[0] or 0
@@ -200,6 +238,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     shared = entries.groupBy("bucket").applyInArrow(_shared, "segment bigint, id bigint, filled int")
     shared = materialize(shared, "shared-segments").join(members.where("id = first").select("id", "n"), "id")
     chosen = materialize(_rarest(materialize(shared, "segments")), "chosen-segments")
+    chosen = materialize(_with_partners(chosen, texts), "open-sets")
 
     # First every set meets the one of widest reach that it shares segments with: of edited copies, the original.
     hubs = materialize(chosen.groupBy("segment").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("hub")), "segment-hubs")
@@ -207,12 +246,18 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     links = _verified(meetings.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub")).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), texts)
     groups = materialize(connected_components(links).toDF("id", "group"), "groups")
 
-    # What is left to compare are pairs of different groups.
+    # What is left to compare are pairs of different groups that can still be similar by their counts and parity bits.
     grouped = materialize(chosen.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
     mixed = materialize(grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("segment"), "mixed-segments")
-    left = materialize(grouped.join(mixed, "segment"), "open-segments")
-    right = left.select("segment", F.col("id").alias("b"), F.col("group").alias("other"))
-    pairs = left.join(right, "segment").where("id < b and group <> other").select(F.col("id").alias("a"), "b").distinct()
+    left = materialize(grouped.join(mixed, "segment").join(sets.select("id", *PARITY), "id").drop("reach"), "open-segments")
+    a, b = left.alias("a"), left.alias("b")
+    both_sizes = F.col("a.n") + F.col("b.n")
+    enough_common = F.least("a.common", "b.common") * sum(SIMILAR) >= both_sizes * SIMILAR[0]
+    different = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITY)
+    few_different = different * sum(SIMILAR) <= both_sizes * (SIMILAR[1] - SIMILAR[0])
+    same_segment = F.col("a.segment") == F.col("b.segment")
+    pairs = a.join(b, same_segment & F.expr("a.id < b.id and a.group <> b.group") & enough_common & few_different)
+    pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     more = _verified(pairs, texts)
     if more.take(1):
         groups = materialize(connected_components(links.union(more)).toDF("id", "group"), "groups")
