@@ -398,14 +398,16 @@ def table_preview(spark: SparkSession, location: str) -> DataFrame:
 def cohort_entry_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the condition records into the target cohort and return the cohort's stored rows.
 
-    Progress is kept under the location's checkpoint folder, so running the
-    job again resumes from where it stopped.
+    Progress belongs to the definition and the input files: running the job
+    again on the same ones resumes from where it stopped, and a changed
+    definition or a new or rewritten file starts afresh.
     """
     from orrery.session import work_path
-    from orrery.streaming.cohort_stream import start_cohort_stream
+    from orrery.streaming.cohort_stream import input_version, start_cohort_stream
 
-    table = work_path(spark, "stream-cohort", S.location_key(location))
-    checkpoint = work_path(spark, "stream-progress", S.location_key(location))
+    version = f"{S.location_key(location)}-{input_version(spark, location, S.TARGET_DEFINITION)}"
+    table = work_path(spark, "stream-cohort", version)
+    checkpoint = work_path(spark, "stream-progress", version)
     query = start_cohort_stream(spark, location, S.TARGET_DEFINITION, S.TARGET_ID, table, checkpoint)
     query.awaitTermination()
     return select_cohort(read_cohorts(spark, table), S.TARGET_ID)

@@ -17,6 +17,8 @@ partition overwrite), which is idempotent when a batch is replayed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,16 @@ def state_to_cohort(state: DataFrame, cohort_id: int) -> DataFrame:
     )
 
 
+def input_version(spark: SparkSession, location: str, definition: str) -> str:
+    """A key of the definition's text and of the stored files it is evaluated on (path, size, time of change)."""
+    parts = [definition_text(read_study_files(spark, location), definition)]
+    for table in ("condition_occurrence", "observation_period", "concept_ancestor"):
+        stored = spark.read.parquet(_existing(spark, location, table))
+        files = stored.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(str(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def start_cohort_stream(
     spark: SparkSession,
     location: str,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -63,6 +65,18 @@ def test_auc_example_and_brute_force(spark):
     assert M.roc_auc(one_class) is None
 
 
+def test_stream_job_starts_afresh_on_rewritten_records(spark, tmp_path):
+    stored, loc = sf_dir("0.001"), str(tmp_path)
+    for name in ("observation_period", "concept_ancestor", "study_files"):
+        shutil.copy(f"{stored}/{name}.parquet", tmp_path)
+    conditions = pq.read_table(f"{stored}/condition_occurrence.parquet")
+    for part in (conditions.slice(0, conditions.num_rows // 2), conditions):
+        pq.write_table(part, tmp_path / "condition_occurrence.parquet")
+        streamed = sorted(map(tuple, clinical.cohort_entry_stream(spark, loc).collect()))
+        expected = clinical.cohort_build(spark, loc).where("cohort_definition_id = 1")
+        assert streamed and streamed == sorted(map(tuple, expected.collect()))
+
+
 def test_stream_matches_batch_and_resumes(spark):
     loc = sf_dir("0.01")
     from orrery.session import work_path
