@@ -149,6 +149,25 @@ def test_embedding_groups_equal_brute_force(spark):
     assert got[2102].component_id == 2101 and not got[2102].kept
 
 
+@pytest.mark.parametrize("width", [8, 384])
+def test_embedding_links_across_cells_equal_brute_force(spark, monkeypatch, width):
+    monkeypatch.setattr(embedding_dedup, "CELL", 60)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    rng = np.random.default_rng(7)
+    # Near vectors differ along the few directions that also separate the cells.
+    spread = 1 / np.arange(1, width + 1)
+    x = rng.normal(size=(1200, width)) * spread
+    x[600:] = x[:600] + 0.3 * rng.normal(size=(600, width)) * spread
+    labels = np.where(np.arange(1200) % 600 < 500, 0, 1)
+    rows = [(i, [float(v) for v in x[i]], int(labels[i])) for i in range(1200)]
+    got = {r.vec_id: r for r in embedding_dedup.dedup_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & (labels[:, None] == labels[None])
+    np.fill_diagonal(near, False)
+    want = smallest_reachable(range(1200), np.argwhere(near).tolist())
+    assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {i: (near[i].sum(), want[i]) for i in range(1200)}
+
+
 def test_fingerprints_follow_edits(spark):
     docs = frame(spark, odd_texts())
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), reverse=True)
