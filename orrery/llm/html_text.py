@@ -4,10 +4,16 @@ Pages of a host share a layout.  Each page scores its containers by the text
 that stands in them outside links, and votes for their paths (tags and
 classes, digits generalised).  The host's winning path then tells where the
 article is, also on pages whose own scores would mislead.
+
+Without an article or main element, that path may hold only a part of the
+article, such as its sections without title and lead.  Other text of the page
+then belongs to it too, unless it stands in links or its container says the
+same on most pages of the host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
@@ -18,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # More hosts than this are joined by a shuffle instead of being sent to every executor.
-BROADCAST_HOSTS = 200_000
+BROADCAST_HOSTS = 20_000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
@@ -52,6 +58,7 @@ class Block:
     containers: tuple[tuple[int, str], ...]
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    title: bool = False
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
@@ -111,10 +118,10 @@ def page_blocks(page: str) -> list[Block]:
                 links += tag == "a"
                 if tag in CONTAINERS:
                     number += 1
-                    style = ".".join([tag, *sorted(re.sub(r"\d+", "0", names).split())])
+                    style = ".".join([tag, *sorted(re.sub(r"\d+", "0", names.replace(">", " ")).split())])
                     containers.append((number, f"{containers[-1][1]}>{style}" if containers else style))
         if tag in BLOCKS:
-            blocks.append(Block(tuple(containers)))
+            blocks.append(Block(tuple(containers), title=tag == "h1" and not mark[2]))
     text(page[at:])
     return [b for b in blocks if b.parts]
 
@@ -133,13 +140,45 @@ def container_scores(blocks: Iterable[Block]) -> dict[str, float]:
     return scores
 
 
-def main_text(page: str, path: str | None = None) -> str:
-    """The blocks within ``path``, a line each; a page without that path goes by its own best container."""
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def container_texts(blocks: Iterable[Block]) -> dict[str, int]:
+    """By path: a digest of the text whose nearest container has that path."""
+    texts: dict[str, list[str]] = {}
+    for block in blocks:
+        if block.containers and (text := block.text()):
+            texts.setdefault(block.containers[-1][1], []).append(text)
+    return {path: _digest("\n".join(parts)) for path, parts in texts.items()}
+
+
+def _article(path: str) -> str | None:
+    """The nearest article or main element that ``path`` is or stands in."""
+    steps = path.split(">")
+    ends = (i for i in range(len(steps), 0, -1) if steps[i - 1].split(".")[0] in ("article", "main"))
+    return next((">".join(steps[:i]) for i in ends), None)
+
+
+def main_text(page: str, path: str | None = None, repeated: Iterable[str] = ()) -> str:
+    """The blocks of the article that ``path`` is a part of, a line each; a page without that path goes by its own best container.
+
+    ``repeated`` are the paths of containers that say the same on most pages.
+    """
     blocks = page_blocks(page)
     if path is None or not any(p == path for b in blocks for _, p in b.containers):
         scores = container_scores(blocks)
         path = min(scores, key=lambda p: (-scores[p], p)) if scores else None
-    inside = (b.text() for b in blocks if path is None or any(p == path for _, p in b.containers))
+    article, repeated = path and _article(path), frozenset(repeated)
+
+    def belongs(block: Block) -> bool:
+        if path is None or any(p == (article or path) for _, p in block.containers):
+            return True
+        if article or block.containers and block.containers[-1][1] in repeated:
+            return False
+        return block.title or 2 * block.linked < sum(map(len, block.parts))
+
+    inside = (b.text() for b in blocks if belongs(b))
     return "\n".join(t for t in inside if t)
 
 
@@ -155,27 +194,38 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def vote(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            hosts, paths, scores = [], [], []
-            for host, page in zip(frame.column(0), frame.column(1)):
-                own = container_scores(page_blocks(page.as_py()))
+            votes = []
+            for host, page in zip(frame.column(0).to_pylist(), frame.column(1).to_pylist()):
+                blocks = page_blocks(page)
+                own, texts, digest = container_scores(blocks), container_texts(blocks), _digest(page)
                 total = sum(own.values())
-                for path, score in own.items():
-                    hosts.append(host.as_py())
-                    paths.append(path)
-                    scores.append(round(1e6 * score / total))  # whole numbers: sums don't depend on their order
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(scores, pa.int64())], ["host", "path", "score"])
+                for path in own.keys() | texts.keys():
+                    # Whole numbers: sums don't depend on their order.
+                    votes.append((host, path, texts.get(path), digest, round(1e6 * own[path] / total) if path in own else 0))
+            columns = zip(*votes) if votes else [()] * 5
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "path", "text", "page", "score"])
 
     def extract(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            texts = [main_text(page.as_py() or "", path.as_py()) for page, path in zip(frame.column(2), frame.column(3))]
+            texts = [main_text(page.as_py() or "", path.as_py(), same.as_py() or ()) for page, path, same in zip(*frame.columns[2:])]
             yield pa.RecordBatch.from_arrays([*frame.columns[:2], pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
-    votes = rows.where("host is not null and html is not null").select("host", "html").mapInArrow(vote, "host string, path string, score bigint")
-    winners = (
-        votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
-        .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
+    votes = rows.where("host is not null and html is not null").select("host", "html").mapInArrow(
+        vote, "host string, path string, text bigint, page bigint, score bigint"
+    )
+    # Copies of a page count once where texts are compared.
+    texts = votes.groupBy("host", "path", "text", "page").agg(F.sum("score").alias("score")).groupBy("host", "path", "text").agg(
+        F.sum("score").alias("score"), F.count(F.lit(1)).alias("pages")
+    )
+    paths = texts.groupBy("host", "path").agg(
+        F.sum("score").alias("score"), F.count("text").alias("texts"), F.sum(F.when(F.col("text").isNotNull(), F.col("pages"))).alias("pages")
+    )
+    same = (F.col("texts") > 0) & (2 * F.col("texts") <= F.col("pages"))
+    winners = paths.groupBy("host").agg(
+        F.max_by(F.when(F.col("score") > 0, F.col("path")), F.struct("score", "path")).alias("path"), F.collect_list(F.when(same, F.col("path"))).alias("repeated")
     ).persist()
     few = winners.count() <= BROADCAST_HOSTS
-    chosen = rows.join(F.broadcast(winners) if few else winners, "host", "left").select("id", "url", "html", "path")
+    chosen = rows.join(F.broadcast(winners) if few else winners, "host", "left").select("id", "url", "html", "path", "repeated")
     kind = dict(rows.dtypes)["id"]
     return chosen.mapInArrow(extract, f"`{id_col}` {kind}, `{url_col}` string, text string")

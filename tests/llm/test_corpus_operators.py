@@ -245,6 +245,19 @@ def test_main_text_of_pages(spark):
     assert (got[5], got[6], got[7], got[8]) == ("Alone <here", "", "", "plain text")
 
 
+def test_main_text_keeps_title_and_lead_without_article_element(spark):
+    page = (
+        "<body><div class=top>A site about things</div><div class=links><a href=/>Home</a> <a href=/x>Other {0}</a></div><div class=content><h1><a href=/{0}>Title {0}</a></h1>"
+        "<p>Lead {0}.</p><section>{1}</section><section>{1}</section><div class=end>Last words {0}.</div></div><div class=bottom>All rights reserved</div></body>"
+    )
+    sections = [prose(i, 60) for i in range(6)]
+    rows = [(i, f"https://example.org/{i}", page.format(i, sections[i])) for i in range(6)]
+    rows += [(10 + i, f"https://copies.example.org/{i}", "<div><h1>Title</h1><div class=lead>Lead</div><section>" + sections[0] + "</section></div>") for i in range(3)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert {i: got[i] for i in range(6)} == {i: f"Title {i}\nLead {i}.\n{sections[i]}\n{sections[i]}\nLast words {i}." for i in range(6)}
+    assert all(got[10 + i] == f"Title\nLead\n{sections[0]}" for i in range(3))
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{sf_dir('0.01')}/documents.parquet").where("lang is not null")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
