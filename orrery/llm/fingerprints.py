@@ -88,10 +88,11 @@ def edit_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """How fingerprints follow an edit: each text against itself with its end replaced by the next document's beginning.
 
     (id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next).  The edited text replaces the last half of the characters
+    near_next, n_near).  The edited text replaces the last half of the characters
     (rounded down) by as many of the next document, in descending order of
-    ids; ``near_next`` compares with that document itself.  A null text is
-    empty.  A lone document is its own next.  Rows that repeat an id are one
+    ids; ``near_next`` compares with that document itself, and
+    ``n_near`` counts all other documents whose fingerprints differ in at most
+    three bits.  A null text is empty.  A lone document is its own next.  Rows that repeat an id are one
     document with one of their texts; a null id is left out.
     """
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -109,13 +110,16 @@ def edit_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: st
     own = prints.where("not edited").select("id", "fingerprint")
     edited = prints.where("edited").select("id", F.lower(F.hex("digest")).alias("edited_sha256"), F.col("fingerprint").alias("edited_fingerprint"))
     following = own.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    copies = own.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    near = near_fingerprints(own, own).join(copies, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg((F.sum("copies") - 1).alias("n_near"))
+    near = materialize(near, "near-counts")
     as_text = lambda c: F.lpad(F.lower(F.hex(c)), BITS // 4, "0")
     return (
-        order.join(own, "id").join(edited, "id").join(following, "next_id")
+        order.join(own, "id").join(edited, "id").join(following, "next_id").join(near, "fingerprint")
         .select(
             F.col("id").alias(id_col), "n_chars", "edited_sha256",
             as_text("fingerprint").alias("fingerprint"), as_text("edited_fingerprint").alias("edited_fingerprint"),
             likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-            likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+            likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"), "n_near",
         )
     )

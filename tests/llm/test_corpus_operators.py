@@ -182,6 +182,7 @@ def test_fingerprints_follow_edits(spark):
         differ = lambda a, b: 1 - bin(int(a, 16) ^ int(b, 16)).count("1") / 64
         assert got[doc].near_next == differ(got[doc].fingerprint, got[after[0]].fingerprint)
         assert got[doc].near_edited == differ(got[doc].fingerprint, got[doc].edited_fingerprint)
+        assert got[doc].n_near == sum(differ(got[doc].fingerprint, r.fingerprint) >= 1 - 3 / 64 for r in got.values()) - 1
 
 
 def test_near_fingerprints_equal_brute_force(spark):
