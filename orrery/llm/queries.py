@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm import bpe, embedding_dedup, fingerprints, html_text, jaccard_join, language_id, license_scan, piece_counts
-from orrery.llm import repeat_removal, source_mix
-from orrery.llm.vocabulary import rank_file
+from orrery.functions.sizing import broadcast_if_small
+from orrery.llm import bpe, embedding_dedup, fingerprints, html_text, jaccard_join, language_id, license_scan, packing, piece_counts
+from orrery.llm import repeat_removal, source_divergence, source_mix, vector_codes
+from orrery.llm.vocabulary import rank_file, vocabulary_file
+from orrery.session import materialize
 
 
 def _documents(spark: SparkSession, location: str) -> DataFrame:
@@ -72,3 +76,27 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     model = language_id.fit_languages(documents.where(~held_out))
     return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_code_errors(spark: SparkSession, location: str) -> DataFrame:
+    """The code of each vector, how far it is from the vector, and how far codes are off by label."""
+    vectors = spark.read.parquet(f"{location}/embeddings.parquet")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = materialize(vector_codes.encode_vectors(vectors, books, keep=("label",)), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    digits = F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "")
+    return coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def source_wording(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language are apart in their wording, and the terms that mark each source."""
+    return source_divergence.source_divergence(_documents(spark, location))
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    pieces = packing.token_pieces(_documents(spark, location), vocabulary_file())
+    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

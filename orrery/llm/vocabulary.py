@@ -1,4 +1,4 @@
-"""Byte-level token vocabularies in the rank-file format: one base64 token and its rank a line."""
+"""Token vocabularies: rank files (one base64 token and its rank a line) and tokenizer files (JSON)."""
 
 from __future__ import annotations
 
@@ -15,5 +15,11 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
         return file.read()
 
 
+def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizer file; ``folder`` defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
