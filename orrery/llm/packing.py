@@ -11,6 +11,8 @@ on the corpus.  A piece finds its place by its rank among the pieces of its leng
 from __future__ import annotations
 
 import heapq
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,18 +22,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from orrery.session import materialize
 
 SEQUENCE = 4096
 END_ID = 2
-REMEMBERED_BYTES = 100 << 20  # what a worker remembers of words seen before it starts afresh
+REMEMBERED_BYTES = 200 << 20  # what a worker remembers of words seen before it starts afresh
 BLOCK = 1 << 20  # characters encoded at a time
 RANKED = 50_000  # pieces of one length that a task ranks
 
 
+# A word of Latin letters and the signs after it.  Left out are the apostrophe, which could belong
+# to both, and the one letter (dotted capital I) that becomes two characters in lower case.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+BYTE_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
-    """Token ids of texts by a vocabulary that drops white space, so that words are encoded separately."""
+    """Token ids of texts by a vocabulary of words in lower case.
+
+    Such a vocabulary drops white space and parts letters from signs, so
+    words are encoded separately, and those seen before are looked up.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -40,12 +57,35 @@ class WordEncoder:
         self.held = 0
 
     def _learn(self, words: list[str]) -> None:
+        known, others = self.known, []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word)
+            if plain:
+                letters, signs = plain[1].lower(), plain[2]
+                ids = known.get(letters) or self._keep(letters, self._merge(letters))
+                if word != letters:
+                    self._keep(word, ids + (known[signs] if signs in known else self._keep(signs, self._merge(signs))))
+            else:
+                others.append(word)
+        if others:
+            self._learn_any(others)
+
+    def _merge(self, word: str) -> bytes:
+        if not word.isascii():
+            word = BYTE_LETTERS.pre_tokenize_str(word)[0][0]
+        return pack_ids([token.id for token in self.tokenizer.model.tokenize(word)])
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        self.known[word] = ids
+        self.held += 250 + len(word) + len(ids)
+        return ids
+
+    def _learn_any(self, words: list[str]) -> None:
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
         bounds = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
         for word, start, stop in zip(words, bounds[:-1].tolist(), bounds[1:].tolist()):
-            self.known[word] = ids[start:stop].tobytes()
-            self.held += 250 + len(word) + 4 * (stop - start)
+            self._keep(word, ids[start:stop].tobytes())
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -77,7 +117,7 @@ def token_pieces(
     empty text is one piece of one token.  ``ids`` are little-endian unsigned
     32-bit integers.  Other columns are not looked at.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = pack_ids([end_id])
 
     def run(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary).encode
