@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -33,6 +34,12 @@ class TokenTable:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks), default=1)
+        self.lengths = [len(token) for token in self.tokens]
+        # Reports every token that ends at a byte, longest first.
+        self.ending = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.ending.add_word(token.decode("latin-1"), rank)
+        self.ending.make_automaton()
         self._fits: dict[tuple[int, int], bool] = {}
         self._made_of: dict[int, tuple[int, ...] | None] = {}
 
@@ -90,18 +97,31 @@ class PrefixTable:
         self.tokens, self.data, self.last = tokens, b"", []
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
-        ranks, fits, data, last = self.tokens.ranks, self.tokens.fits, self.data, self.last
-        for start in range(end - 1, max(0, end - self.tokens.longest) - 1, -1):
-            part = data[start:end]
-            if part in ranks and (not start or fits(last[start - 1], ranks[part])):
-                return ranks[part]
-        raise ValueError(f"no token ends at byte {end}")
+    def _fill(self) -> Iterator[int]:
+        """Find the last token of each prefix that has none yet, and give the prefix's end."""
+        fits, lengths, last = self.tokens.fits, self.tokens.lengths, self.last
+        begin = max(0, len(last) + 1 - self.tokens.longest)
+        done, size = len(last), len(self.data)
+        if done == size:
+            return
+        for at, token in self.tokens.ending.iter(self.data[begin:].decode("latin-1")):
+            end = begin + at + 1
+            if end <= done:
+                continue
+            if end > done + 1:
+                break
+            start = end - lengths[token]
+            if not start or fits(last[start - 1], token):
+                last.append(token)
+                done = end
+                yield end
+        if done < size:
+            raise ValueError(f"no token ends at byte {done + 1}")
 
     def append(self, data: bytes) -> None:
         self.data += data
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        for _ in self._fill():
+            pass
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in the place of bytes ``start`` to ``stop``; returns how many prefixes were looked at again."""
@@ -109,8 +129,7 @@ class PrefixTable:
         self.data = self.data[:start] + data + self.data[stop:]
         del self.last[start:]
         same = 0
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        for end in self._fill():
             same = same + 1 if end > begin and self.last[-1] == rest[end - begin - 1] else 0
             if same == self.tokens.longest:  # a last token depends on no more than these
                 self.last += rest[end - begin :]
