@@ -1,14 +1,13 @@
 """Job names mapped to their functions, for tools that run jobs by name.
 
-A job is a public function of ``orrery.jobs.clinical``, ``modeling`` or
-``census`` whose parameters are exactly ``(spark, location)``.
+A job is a public function of the modules of ``orrery.jobs`` listed below whose parameters are exactly ``(spark, location)``.
 """
 
 from __future__ import annotations
 
 import inspect
 
-from orrery.jobs import census, clinical, modeling
+from orrery.jobs import census, clinical, cohort_library, modeling
 
 
 def _jobs_of(module) -> dict:
@@ -21,4 +20,4 @@ def _jobs_of(module) -> dict:
     return found
 
 
-JOBS = {**_jobs_of(clinical), **_jobs_of(modeling), **_jobs_of(census)}
+JOBS = {name: job for module in (clinical, cohort_library, modeling, census) for name, job in _jobs_of(module).items()}

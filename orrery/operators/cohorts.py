@@ -229,6 +229,45 @@ def default_exit(entries: DataFrame, date_col: str = "event_date") -> DataFrame:
     )
 
 
+def fixed_duration_exit(entries: DataFrame, offset: int, date_col: str = "event_date") -> DataFrame:
+    """Membership ends ``offset`` days after entry, with the observation span at the latest and never before entry."""
+    end = F.least(F.date_add(date_col, offset), "period_end")
+    return entries.select(
+        "person_id", F.col(date_col).alias("cohort_start_date"), F.greatest(end, date_col).alias("cohort_end_date")
+    )
+
+
+def drug_eras(exposures: DataFrame, gap_days: int) -> DataFrame:
+    """``(person_id, era_start, era_end)``: exposures that start at most ``gap_days`` after the era's latest end so far.
+
+    An exposure without an end lasts for its days of supply, or else for a day.
+    """
+    start = F.col("drug_exposure_start_date")
+    end = F.coalesce("drug_exposure_end_date", F.date_add(start, F.col("days_supply")), F.date_add(start, 1))
+    spans = exposures.select("person_id", start.alias("start"), F.greatest(start, end).alias("end"))
+    return collapse_intervals(spans, ["person_id"], "start", "end", gap_days).drop("n_rows")
+
+
+def drug_era_exit(entries: DataFrame, eras: DataFrame, offset: int, date_col: str = "event_date") -> DataFrame:
+    """Membership ends ``offset`` days after the drug era that holds the entry.
+
+    The observation span ends it at the latest, and alone where no era holds
+    the entry.  A person's eras don't overlap, so only the latest that starts
+    by the entry can hold it; it is found in one ordered pass over the
+    person's eras and entries, however many there are.
+    """
+    marks = eras.select("person_id", F.col("era_start").alias("day"), F.lit(0).alias("turn"), "era_end")
+    asks = entries.select("person_id", F.col(date_col).alias("day"), F.lit(1).alias("turn"), "period_end")
+    ordered = Window.partitionBy("person_id").orderBy("day", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    latest = marks.unionByName(asks, allowMissingColumns=True).withColumn("era", F.last("era_end", True).over(ordered))
+    end = F.when(F.col("era") >= F.col("day"), F.date_add("era", offset))
+    return latest.filter("turn = 1").select(
+        "person_id",
+        F.col("day").alias("cohort_start_date"),
+        F.greatest(F.least(end, "period_end"), "day").alias("cohort_end_date"),
+    )
+
+
 def censor_at_events(cohort: DataFrame, censor_events: DataFrame) -> DataFrame:
     """End each cohort row at the first censoring event on or after its start.
 

@@ -37,6 +37,18 @@ def expand_concepts(
     return listed.select(*keys, "concept_id").unionByName(below).distinct()
 
 
+def expand_with_exclusions(
+    items: DataFrame,
+    concept_ancestor: DataFrame,
+    keys: tuple[str, ...] = ("definition", "codeset_id"),
+    items_small: bool | None = None,
+) -> DataFrame:
+    """What the items of each set reach, without anything that its items with ``is_excluded`` reach."""
+    reached = expand_concepts(items, concept_ancestor, (*keys, "is_excluded"), items_small)
+    judged = reached.groupBy(*keys, "concept_id").agg(F.bool_or("is_excluded").alias("is_excluded"))
+    return judged.filter(~F.col("is_excluded")).drop("is_excluded")
+
+
 def ancestor_counts(concept_ancestor: DataFrame) -> DataFrame:
     """``(concept_id, n_ancestors)``: hierarchy rows per descendant concept (self row included)."""
     return concept_ancestor.groupBy(F.col("descendant_concept_id").alias("concept_id")).agg(

@@ -4,25 +4,24 @@ The clauses apply in this order: code sets are expanded; entry events are
 gathered from every primary criterion; events outside the person's
 observation (shifted by PriorDays/PostDays) are dropped; the primary limit
 keeps First/Last/All per person; inclusion rules filter entries; the
-qualified and expression limits apply; membership ends with the observation
-span (no exit strategy); censoring events end it early; overlapping spans
+qualified and expression limits apply; membership ends by the end strategy,
+or else with the observation span; censoring events end it early; overlapping spans
 merge into eras with the padding; finally the calendar censor window clips.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.operators import cohorts as C
 from orrery.functions.sizing import DEFAULT_BROADCAST_ROWS, is_small
-from orrery.operators.concepts import expand_concepts
-from orrery.plans.cohort_spec import CohortSpec, Criterion, InclusionRule, parse_definition
+from orrery.operators.concepts import expand_with_exclusions
+from orrery.plans.cohort_spec import CohortSpec, Criterion, DrugEra, FixedDuration, InclusionRule, parse_definition
 from orrery.session import materialize
 from orrery.sources.cdm import Cdm
 from orrery.sources.cohort_table import COHORT_COLUMNS
-from orrery.sources.study_files import concept_set_items, definition_text
+from orrery.sources.study_files import concept_items, definition_text
 
 
 class CohortBuildError(RuntimeError):
@@ -30,11 +29,14 @@ class CohortBuildError(RuntimeError):
 
 
 class Codesets:
-    """One definition's expanded concept sets, computed once and size-checked once."""
+    """One definition's expanded concept sets, computed once and size-checked once.
+
+    ``small`` is the outcome of a check already made on a stored table that ``expanded`` is a part of.
+    """
 
-    def __init__(self, expanded: DataFrame):
-        self.frame = expanded.cache()
-        self.small = is_small(self.frame)
+    def __init__(self, expanded: DataFrame, small: bool | None = None):
+        self.frame = expanded.cache() if small is None else expanded
+        self.small = is_small(self.frame) if small is None else small
 
     def concepts(self, codeset_id: int) -> DataFrame:
         return C.codeset_concepts(self.frame, codeset_id, self.small)
@@ -42,8 +44,8 @@ class Codesets:
 
 def expanded_codesets(cdm: Cdm, study_files: DataFrame, definition: str, items_small: bool | None = None) -> DataFrame:
     """``(definition, codeset_id, concept_id)`` of one definition's concept sets."""
-    items = concept_set_items(study_files).filter(F.col("definition") == definition)
-    return expand_concepts(items, cdm.table("concept_ancestor"), items_small=items_small)
+    items = concept_items(study_files).filter(F.col("definition") == definition)
+    return expand_with_exclusions(items, cdm.table("concept_ancestor"), items_small=items_small)
 
 
 def definition_codesets(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec) -> Codesets:
@@ -115,16 +117,20 @@ def tagged_entry_days(cdm: Cdm, plans: list[tuple[int, CohortSpec, Codesets]]) -
     Every definition's primary criteria contribute ``(cohort_definition_id,
     concept_id)`` rows to one concept table per domain (broadcast when every
     code set passed its size check); the domain's events are joined to it,
-    reduced to distinct (cohort, person, day) and joined to the observation
+    reduced to distinct (cohort, person, day), or to the person's first day for
+    a criterion that asks for it, and joined to the observation
     periods with each definition's PriorDays/PostDays.  Result:
     ``(cohort_definition_id, person_id, event_date, period_start, period_end)``.
     """
     by_domain: dict[str, list[DataFrame]] = {}
     small: dict[str, bool] = {}
     for cid, spec, codesets in plans:
-        for crit in spec.primary:
+        for number, crit in enumerate(spec.primary):
+            # Criteria that ask for the first event are told apart, each having its own first.
             concepts = codesets.frame.filter(F.col("codeset_id") == crit.codeset_id).select(
-                F.lit(int(cid)).cast("int").alias("cohort_definition_id"), "concept_id"
+                F.lit(int(cid)).cast("int").alias("cohort_definition_id"),
+                "concept_id",
+                F.lit(number if crit.first else None).cast("int").alias("first_of"),
             )
             by_domain.setdefault(crit.domain, []).append(concepts)
             small[crit.domain] = small.get(crit.domain, True) and codesets.small
@@ -137,11 +143,15 @@ def tagged_entry_days(cdm: Cdm, plans: list[tuple[int, CohortSpec, Codesets]]) -
         concepts = concepts.distinct()
         concepts = F.broadcast(concepts) if small[domain] else concepts
         events = cdm.table(dom.table, ["person_id", dom.concept_col, dom.date_col])
-        parts.append(
-            events.join(concepts, F.col(dom.concept_col) == F.col("concept_id"), "inner").select(
-                "cohort_definition_id", "person_id", F.col(dom.date_col).alias("event_date")
-            )
+        hits = events.join(concepts, F.col(dom.concept_col) == F.col("concept_id"), "inner").select(
+            "cohort_definition_id", "person_id", F.col(dom.date_col).alias("event_date"), "first_of"
         )
+        if any(c.first for _, spec, _ in plans for c in spec.primary if c.domain == domain):
+            each_day = F.when(F.col("first_of").isNull(), F.col("event_date")).alias("day")
+            hits = hits.groupBy("cohort_definition_id", "person_id", "first_of", each_day).agg(
+                F.min("event_date").alias("event_date")
+            )
+        parts.append(hits.select("cohort_definition_id", "person_id", "event_date"))
     days = parts[0]
     for p in parts[1:]:
         days = days.unionByName(p)
@@ -163,6 +173,20 @@ def tagged_entry_days(cdm: Cdm, plans: list[tuple[int, CohortSpec, Codesets]]) -
     )
 
 
+def exit_dates(cdm: Cdm, spec: CohortSpec, codesets: Codesets, entries: DataFrame) -> DataFrame:
+    """Give each entry its end by the definition's end strategy."""
+    strategy = spec.end_strategy
+    if isinstance(strategy, FixedDuration):
+        return C.fixed_duration_exit(entries, strategy.offset)
+    if isinstance(strategy, DrugEra):
+        columns = ["person_id", "drug_concept_id", "drug_exposure_start_date", "drug_exposure_end_date", "days_supply"]
+        exposures = C.entry_events(
+            cdm.table("drug_exposure", columns), "drug_concept_id", codesets.concepts(strategy.codeset_id)
+        )
+        return C.drug_era_exit(entries, C.drug_eras(exposures, strategy.gap_days), strategy.offset)
+    return C.default_exit(entries)
+
+
 def finish(cdm: Cdm, spec: CohortSpec, codesets: Codesets, entries: DataFrame, cohort_id: int) -> DataFrame:
     """From entry days in observation to cohort rows: limits, rules, exit, censoring, eras, window."""
     entries = C.limit_entries(entries, spec.primary_limit)
@@ -173,7 +197,7 @@ def finish(cdm: Cdm, spec: CohortSpec, codesets: Codesets, entries: DataFrame, c
         if not one_per_person and kind in ("First", "Last"):
             entries = C.limit_entries(entries, kind)
             one_per_person = True
-    cohort = C.default_exit(entries)
+    cohort = exit_dates(cdm, spec, codesets, entries)
     if spec.censoring:
         cohort = C.censor_at_events(cohort, all_events(cdm, spec.censoring, codesets))
     if not one_per_person:
@@ -199,20 +223,30 @@ def evaluate(cdm: Cdm, study_files: DataFrame, definition: str, spec: CohortSpec
 
 
 def build_cohorts(cdm: Cdm, study_files: DataFrame, definitions: list[tuple[str, int]]) -> DataFrame:
-    """Cohort rows of several ``(definition path, cohort id)`` pairs, event tables scanned once.
-
-    The shared entry stage is written to the working folder once and every
-    definition is finished from it.
-    """
+    """Cohort rows of several ``(definition path, cohort id)`` pairs, event tables scanned once."""
     if len(definitions) == 1:
         return build_cohort(cdm, study_files, *definitions[0])
-    plans = []
+    parsed = []
     for path, cid in definitions:
         try:
-            spec = parse_definition(definition_text(study_files, path))
-            plans.append((cid, spec, definition_codesets(cdm, study_files, path, spec)))
+            parsed.append((path, cid, parse_definition(definition_text(study_files, path))))
         except Exception as exc:
             raise CohortBuildError(f"cohort {path!r} (id {cid}) failed to build: {exc}") from exc
+    return build_parsed(cdm, study_files, parsed)
+
+
+def build_parsed(cdm: Cdm, study_files: DataFrame, definitions: list[tuple[str, int, CohortSpec]]) -> DataFrame:
+    """Cohort rows of ``(path, cohort id, parsed definition)`` triples.
+
+    The concept sets of all definitions are expanded and size-checked
+    together.  The shared entry stage is written to the working folder once,
+    and every definition is finished from it.
+    """
+    items = concept_items(study_files).filter(F.col("definition").isin([path for path, _, _ in definitions]))
+    few = sum(spec.n_items for _, _, spec in definitions) <= DEFAULT_BROADCAST_ROWS
+    expanded = materialize(expand_with_exclusions(items, cdm.table("concept_ancestor"), items_small=few), "codesets")
+    small = is_small(expanded)
+    plans = [(cid, spec, Codesets(expanded.filter(F.col("definition") == path), small)) for path, cid, spec in definitions]
     tagged = materialize(tagged_entry_days(cdm, plans), "entry-days")
     out = None
     for cid, spec, codesets in plans:

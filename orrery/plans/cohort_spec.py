@@ -26,6 +26,7 @@ class InvalidDefinition(ValueError):
 class Criterion:
     domain: str  # a key of DOMAINS
     codeset_id: int
+    first: bool = False  # only the person's earliest matching day ever
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,22 @@ class InclusionRule:
     criteria: tuple[WindowedCriterion, ...]
 
 
+@dataclass(frozen=True)
+class FixedDuration:
+    """Membership ends ``offset`` days after entry."""
+
+    offset: int
+
+
+@dataclass(frozen=True)
+class DrugEra:
+    """Membership ends ``offset`` days after continuous use of a drug: exposures at most ``gap_days`` apart."""
+
+    codeset_id: int
+    gap_days: int
+    offset: int
+
+
 @dataclass(frozen=True)
 class CohortSpec:
     codeset_ids: tuple[int, ...]
@@ -55,6 +72,7 @@ class CohortSpec:
     expression_limit: str = "First"
     inclusion_rules: tuple[InclusionRule, ...] = ()
     censoring: tuple[Criterion, ...] = ()
+    end_strategy: FixedDuration | DrugEra | None = None
     era_pad: int = 0
     censor_start: str | None = None
     censor_end: str | None = None
@@ -64,7 +82,7 @@ class CohortSpec:
 
 _TOP_LEVEL = {
     "ConceptSets", "PrimaryCriteria", "QualifiedLimit", "ExpressionLimit", "InclusionRules",
-    "CensoringCriteria", "CollapseSettings", "CensorWindow", "cdmVersionRange", "Title", "Description",
+    "CensoringCriteria", "CollapseSettings", "CensorWindow", "EndStrategy", "cdmVersionRange", "Title", "Description",
 }
 _LIMITS = {"First", "Last", "All"}
 
@@ -75,17 +93,36 @@ def _only(obj: dict, allowed: set[str], where: str) -> None:
         raise UnsupportedDefinition(f"{where}: unsupported clause(s) {sorted(extra)}")
 
 
-def _criterion(obj: dict, where: str) -> Criterion:
+def _criterion(obj: dict, where: str, may_be_first: bool = False) -> Criterion:
     if not isinstance(obj, dict) or len(obj) != 1:
         raise UnsupportedDefinition(f"{where}: expected one criterion, got {obj!r}")
     (kind, body), = obj.items()
     if kind not in DOMAINS:
         raise UnsupportedDefinition(f"{where}: unsupported criterion type {kind!r}")
     body = body or {}
-    _only(body, {"CodesetId"}, f"{where}.{kind}")
+    _only(body, {"CodesetId", "First"} if may_be_first else {"CodesetId"}, f"{where}.{kind}")
     if body.get("CodesetId") is None:
         raise UnsupportedDefinition(f"{where}.{kind}: a criterion without a code set is not supported")
-    return Criterion(kind, int(body["CodesetId"]))
+    return Criterion(kind, int(body["CodesetId"]), bool(body.get("First")))
+
+
+def _end_strategy(obj: dict | None) -> FixedDuration | DrugEra | None:
+    if not obj:
+        return None
+    _only(obj, {"DateOffset", "CustomEra"}, "EndStrategy")
+    if len(obj) != 1:
+        raise UnsupportedDefinition("EndStrategy: more than one strategy")
+    if "DateOffset" in obj:
+        body = obj["DateOffset"]
+        _only(body, {"DateField", "Offset"}, "EndStrategy.DateOffset")
+        if body.get("DateField", "StartDate") != "StartDate":
+            raise UnsupportedDefinition(f"EndStrategy.DateOffset: unsupported DateField {body['DateField']!r}")
+        return FixedDuration(int(body.get("Offset") or 0))
+    body = obj["CustomEra"]
+    _only(body, {"DrugCodesetId", "GapDays", "Offset"}, "EndStrategy.CustomEra")
+    if body.get("DrugCodesetId") is None:
+        raise UnsupportedDefinition("EndStrategy.CustomEra: no DrugCodesetId")
+    return DrugEra(int(body["DrugCodesetId"]), int(body.get("GapDays") or 0), int(body.get("Offset") or 0))
 
 
 def _limit(obj: dict | None, where: str) -> str:
@@ -121,8 +158,8 @@ def parse_definition(text: str) -> CohortSpec:
         _only(cs, {"id", "name", "expression"}, "ConceptSets[]")
         for item in (cs.get("expression") or {}).get("items") or []:
             _only(item, {"concept", "includeDescendants", "isExcluded", "includeMapped"}, "ConceptSets[].items[]")
-            if item.get("isExcluded") or item.get("includeMapped"):
-                raise UnsupportedDefinition("excluded or mapped concepts are not supported")
+            if item.get("includeMapped"):
+                raise UnsupportedDefinition("ConceptSets[].items[].includeMapped: mapped concepts are not supported")
             n_items += 1
         codeset_ids.append(int(cs["id"]))
 
@@ -130,7 +167,7 @@ def parse_definition(text: str) -> CohortSpec:
     if not pc:
         raise InvalidDefinition("definition has no PrimaryCriteria")
     _only(pc, {"CriteriaList", "ObservationWindow", "PrimaryCriteriaLimit"}, "PrimaryCriteria")
-    primary = tuple(_criterion(c, "PrimaryCriteria.CriteriaList[]") for c in pc.get("CriteriaList") or [])
+    primary = tuple(_criterion(c, "PrimaryCriteria.CriteriaList[]", may_be_first=True) for c in pc.get("CriteriaList") or [])
     if not primary:
         raise InvalidDefinition("PrimaryCriteria.CriteriaList is empty")
     ow = pc.get("ObservationWindow") or {}
@@ -182,6 +219,7 @@ def parse_definition(text: str) -> CohortSpec:
         expression_limit=_limit(d.get("ExpressionLimit"), "ExpressionLimit"),
         inclusion_rules=tuple(rules),
         censoring=censoring,
+        end_strategy=_end_strategy(d.get("EndStrategy")),
         era_pad=int(collapse.get("EraPad", 0) or 0),
         censor_start=window.get("StartDate"),
         censor_end=window.get("EndDate"),
@@ -191,6 +229,8 @@ def parse_definition(text: str) -> CohortSpec:
     used = {c.codeset_id for c in spec.primary} | {c.codeset_id for c in spec.censoring} | {
         w.criterion.codeset_id for r in spec.inclusion_rules for w in r.criteria
     }
+    if isinstance(spec.end_strategy, DrugEra):
+        used.add(spec.end_strategy.codeset_id)
     missing = used - set(spec.codeset_ids)
     if missing:
         raise InvalidDefinition(f"criteria refer to undefined code sets {sorted(missing)}")

@@ -51,6 +51,7 @@ CONCEPT_SETS_SCHEMA = T.StructType(
                                                 [
                                                     T.StructField("concept", _CONCEPT),
                                                     T.StructField("includeDescendants", T.BooleanType()),
+                                                    T.StructField("isExcluded", T.BooleanType()),
                                                 ]
                                             )
                                         ),
@@ -70,10 +71,20 @@ def read_study_files(spark: SparkSession, location: str, table: str = "study_fil
     return read_table(spark, location, table).select("path", "content", "modified_at")
 
 
-def definition_files(study_files: DataFrame) -> DataFrame:
+def read_definition_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON files of a folder as study files, with their names as paths."""
+    files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    return files.select(
+        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("path"),
+        F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+
+def definition_files(study_files: DataFrame, prefix: str = DEFINITIONS_PREFIX) -> DataFrame:
     """Definition rows (``definitions/*.json``) with a flag for valid JSON."""
     return study_files.filter(
-        F.col("path").startswith(DEFINITIONS_PREFIX) & F.col("path").endswith(".json")
+        F.col("path").startswith(prefix) & F.col("path").endswith(".json")
     ).select("path", "content", F.expr("try_parse_json(content)").isNotNull().alias("valid"))
 
 
@@ -86,13 +97,18 @@ def invalid_definitions(study_files: DataFrame) -> list[str]:
 
 
 def concept_set_items(study_files: DataFrame) -> DataFrame:
-    """Every item of every concept set of every parseable definition.
+    """Every item of every concept set of every parseable definition, for auditing.
 
     Columns: definition, codeset_id, concept_id, concept_name, concept_code,
     vocabulary_id, domain_id, include_descendants (false when absent).
     Invalid files yield no rows; see ``invalid_definitions``.
     """
-    parsed = definition_files(study_files).filter("valid").select(
+    return concept_items(study_files, DEFINITIONS_PREFIX).drop("is_excluded")
+
+
+def concept_items(study_files: DataFrame, prefix: str = "") -> DataFrame:
+    """The rows of :func:`concept_set_items` for definitions below ``prefix``, plus ``is_excluded``."""
+    parsed = definition_files(study_files, prefix).filter("valid").select(
         F.col("path").alias("definition"), F.from_json("content", CONCEPT_SETS_SCHEMA).alias("d")
     )
     sets = parsed.select("definition", F.explode("d.ConceptSets").alias("cs"))
@@ -108,6 +124,7 @@ def concept_set_items(study_files: DataFrame) -> DataFrame:
         F.col("it.concept.VOCABULARY_ID").alias("vocabulary_id"),
         F.col("it.concept.DOMAIN_ID").alias("domain_id"),
         F.coalesce(F.col("it.includeDescendants"), F.lit(False)).alias("include_descendants"),
+        F.coalesce(F.col("it.isExcluded"), F.lit(False)).alias("is_excluded"),
     )
 
 
