@@ -12,6 +12,7 @@ from orrery.jobs import common as S
 from orrery.operators import cohorts as C
 from orrery.operators import features as X
 from orrery.operators.concepts import expand_concepts, with_ancestors
+from orrery.operators.feature_windows import WINDOW, windowed_features
 from orrery.operators.prep import feature_profile as profile_of
 from orrery.plans import prediction as study
 from orrery.plans.cohort_build import (
@@ -379,6 +380,14 @@ def feature_matrix_multi_cohort(spark: SparkSession, location: str) -> DataFrame
     return features.select("cohort_definition_id", *X.FEATURE_COLUMNS)
 
 
+def feature_matrix_time_windows(spark: SparkSession, location: str) -> DataFrame:
+    """Features of each target subject over the last 30, 180 and 365 days, visits included."""
+    cdm, target = _target(spark, location)
+    features = windowed_features(cdm, target, (30, 180, 365), ref_year=S.REF_YEAR)
+    types = X.FEATURE_TYPES | {"visit_count": "bigint"}
+    return features.select("subject_id", WINDOW, *[F.col(c).cast(types[c]) for c in [*X.FEATURE_COLUMNS[1:], "visit_count"]])
+
+
 def feature_profile(spark: SparkSession, location: str) -> DataFrame:
     """Mean, min, exact median, max, missing count and type of each feature column."""
     return profile_of(S.materialize(feature_matrix(spark, location)))
