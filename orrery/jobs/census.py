@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orrery.jobs.common import location_key
 from orrery.operators import census as G
 from orrery.plans import census_map as plan
-from orrery.session import work_path
+from orrery.session import materialize, work_path
 from orrery.sources.cdm import read_table
 from orrery.sources.study_files import codebook_variables as variables_of
 from orrery.sources.study_files import extract_metadata as metadata_of
@@ -60,7 +60,8 @@ def region_key_cast(spark: SparkSession, location: str) -> DataFrame:
 
 def region_boundary_join(spark: SparkSession, location: str) -> DataFrame:
     s = _settings(spark, location)
-    return G.join_boundaries(region_level_counts(spark, location), plan.shapes(spark, s), list(s.levels), plan.REGION)
+    counts = materialize(region_level_counts(spark, location), "level-counts")  # small, and read several times below
+    return G.join_boundaries(counts, plan.shapes(spark, s), list(s.levels), plan.REGION)
 
 
 def minmax_normalize(spark: SparkSession, location: str) -> DataFrame:

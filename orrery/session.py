@@ -83,11 +83,11 @@ def materialize(df, name: str = "stage"):
     return spark.read.schema(df.schema).parquet(path)
 
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()  # applications
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the Python data sources).
+    """Make this package importable by Python workers.
 
     The package is zipped once per Spark context and handed to
     ``addPyFile``, which distributes it to every executor.
@@ -97,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     from pathlib import Path
 
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     root = Path(__file__).resolve().parent
     handle, archive = tempfile.mkstemp(prefix="orrery-", suffix=".zip")
@@ -106,4 +106,4 @@ def ship_package(spark: SparkSession) -> None:
         for path in root.rglob("*.py"):
             zf.write(path, Path(root.name) / path.relative_to(root))
     sc.addPyFile(archive)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)

@@ -232,6 +232,12 @@ def parsed_codebooks(study_files: DataFrame) -> DataFrame:
     return parsed.select("path", F.trim("cb._ID").alias("extract_id"), "cb")
 
 
+def read_codebook_file(spark: SparkSession, path: str) -> DataFrame:
+    """One codebook file as study files."""
+    book = spark.read.text(path, wholetext=True)
+    return book.select(F.lit(f"{CODEBOOKS_PREFIX}codebook.xml").alias("path"), F.col("value").alias("content"))
+
+
 def _int(text: Column) -> Column:
     return F.trim(text).cast("int")
 
