@@ -354,6 +354,12 @@ def labelled_matrix(spark: SparkSession, location: str, at_risk: bool = False, a
     return study.attach_outcome(features, target, outcome, at_risk).select(*X.FEATURE_COLUMNS, "outcome")
 
 
+def keyed_labelled_at_risk(session: SparkSession, location: str) -> DataFrame:
+    """The matrix of :func:`labelled_features_at_risk` with the cohort keys, the index date among them."""
+    features, target = _features(session, location, True)
+    return study.attach_outcome(features, target, S.outcome_cohort(session, location), at_risk=True)
+
+
 def outcome_attach(spark: SparkSession, location: str) -> DataFrame:
     """Feature rows plus the ever-outcome label, also written as ``plp_final`` CSV."""
     labelled = labelled_matrix(spark, location)

@@ -11,9 +11,14 @@ from orrery.jobs import common as S
 from orrery.operators import models as M
 from orrery.operators import prep as P
 from orrery.plans import prediction as study
+from orrery.plans import risk_model
 from orrery.session import fresh_work_path
 from orrery.sources.csvio import write_csv
 
+TRAIN_BEFORE = "2020-01-01"
+SCORING_DATE = "2023-01-01"
+
+
 def _labelled(spark: SparkSession, location: str) -> DataFrame:
     return S.materialize(clinical.labelled_matrix(spark, location))
 
@@ -134,6 +139,23 @@ def model_tuning(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, num_trees int, max_depth int, cv_auc double")
 
 
+def temporal_validation(spark: SparkSession, location: str) -> DataFrame:
+    """The study's models fitted on index dates before 2020 and held against later outcomes."""
+    labelled = S.materialize(clinical.keyed_labelled_at_risk(spark, location))
+    return risk_model.validate_over_time(labelled, TRAIN_BEFORE, M.study_models(S.SEED))
+
+
+def current_risk_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Subjects in the target cohort on the scoring date, ranked by their risk of the outcome in the year after."""
+    labelled = S.materialize(clinical.keyed_labelled_at_risk(spark, location))
+    known = labelled.filter(F.date_add("cohort_start_date", 365) <= F.to_date(F.lit(SCORING_DATE)))
+    path = S.output_path(spark, location, "risk-model")
+    risk_model.RiskModel.fit(known, M.random_forest(seed=S.SEED)).save(spark, path)
+    cdm, _ = S.context(spark, location)
+    target = S.target_cohort(spark, location)
+    return risk_model.current_risks(cdm, target, risk_model.RiskModel.load(spark, path), SCORING_DATE)
+
+
 def prediction_study(spark: SparkSession, location: str) -> DataFrame:
     """The whole study: cohorts, features, labels, preprocessing, three models, test AUCs."""
     settings = study.StudySettings(

@@ -26,6 +26,7 @@ FOREST_DEPTH = 10
 BOOST_ROUNDS = 100
 BOOST_DEPTH = 5
 BOOST_ETA = 0.1
+ROWS_PER_TASK = 50_000  # training rows that a task holds
 
 
 # Label metadata declaring a binary nominal attribute, so a training set that
@@ -82,12 +83,22 @@ def study_models(seed: int = 42) -> dict:
     }
 
 
+def in_fixed_order(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The same rows in the same partitions and order, however they arrive.
+
+    Estimators draw samples and add up floats partition by partition, so
+    that a model would otherwise depend on how its training rows were dealt.
+    """
+    tasks = max(1, -(-rows.count() // rows_per_task))
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def fit(train: DataFrame, estimator, label: str = "outcome", exclude: list[str] | None = None) -> PipelineModel:
     """Fit ``estimator`` on ``train`` (features: all columns but ``label`` and ``exclude``)."""
     exclude = list(exclude or []) + [label]
     cols = feature_columns(train, exclude)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"), estimator])
-    return pipe.fit(train.withColumn("label", binary_label(label)))
+    return pipe.fit(in_fixed_order(train).withColumn("label", binary_label(label)))
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -178,7 +189,7 @@ def tune(
     exclude = list(exclude or []) + [label]
     cols = feature_columns(train, exclude + ["_fold"])
     data = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(
-        train.withColumn("label", binary_label(label)).withColumn(
+        in_fixed_order(train).withColumn("label", binary_label(label)).withColumn(
             "_fold", F.pmod(split_hash(F.col(key), seed), F.lit(folds)).cast("int")
         )
     )

@@ -8,6 +8,9 @@ data).
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,3 +195,34 @@ def cast_features(df: DataFrame, exclude: list[str]) -> DataFrame:
 def split(df: DataFrame, key: str = "subject_id", fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """Adds ``split`` = train for exactly round(fraction * n) rows chosen by a seeded hash, else test."""
     return exact_split(df, key, fraction, seed)
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """What the preparation of features takes from the rows it is fitted on.
+
+    Applied to other rows, it uses these values and nothing of the rows
+    themselves.  A level that the fitted rows lack gets no indicator.
+    """
+
+    levels: dict[str, list[str]]
+    stats: dict[str, tuple[float | None, float | None]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Preparation:
+        filled = impute(drop_columns(rows, LOW_SIGNAL_COLUMNS))
+        return cls(discover_levels(filled, DEMOGRAPHIC_COLUMNS), standardize_stats(filled, SCALED_COLUMNS))
+
+    def apply(self, rows: DataFrame, keep: tuple[str, ...] = ("subject_id", "outcome")) -> DataFrame:
+        """Numeric model input; the columns in ``keep`` stay as they are."""
+        filled = impute(drop_columns(rows, LOW_SIGNAL_COLUMNS), list(keep))
+        encoded = one_hot(filled, DEMOGRAPHIC_COLUMNS, self.levels)
+        return cast_features(standardize(encoded, SCALED_COLUMNS, self.stats), list(keep))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Preparation:
+        stored = json.loads(text)
+        return cls(stored["levels"], {column: tuple(values) for column, values in stored["stats"].items()})
