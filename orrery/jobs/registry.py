@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import inspect
 
-from orrery.jobs import census, clinical, cohort_library, modeling
+from orrery.jobs import census, clinical, cohort_library, modeling, population
 
 
 def _jobs_of(module) -> dict:
@@ -20,4 +20,4 @@ def _jobs_of(module) -> dict:
     return found
 
 
-JOBS = {name: job for module in (clinical, cohort_library, modeling, census) for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in (clinical, cohort_library, modeling, population, census) for name, job in _jobs_of(module).items()}
