@@ -34,8 +34,8 @@ WORDS = 5
 # Similarity as a fraction: 100 * common >= 75 * union.
 SIMILAR = (3, 4)
 BROADCAST_IDS = 500_000
-# 64-bit words of a set's parity bits.
-PARITY = [f"parity{i}" for i in range(8)]
+# 64-bit words of a set's parity bits: several times as many bits as the n-grams in which similar sets of a usual size differ.
+PARITY = [f"parity{i}" for i in range(32)]
 
 
 def shingle_sets(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +78,7 @@ def band_segments() -> tuple[np.ndarray, np.ndarray]:
 
 
 def segment_entries(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every segment with n-grams, in both bands of a set: its text, hash, and twice the set's number of them in that band, plus 1 in odd bands."""
+    """Of every segment with n-grams, in both bands of a set: its text, hash, and twice the set's number of them in that band, plus 1 in the band below."""
     starts, segments = band_segments()
     sizes = np.diff(firsts)
     of = np.repeat(np.arange(len(sizes)), sizes)
@@ -98,7 +98,7 @@ def segment_entries(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray,
         label = (part[heads] * 256 + scheme[own[heads]]).astype(np.uint64)
         filled = np.bincount(own[heads], minlength=len(sizes))
         of_set = own[heads]
-        out.append((of_set, mix(content ^ mix(label + np.uint64(1))), 2 * filled[of_set] + (scheme[of_set] & 1)))
+        out.append((of_set, mix(content ^ mix(label + np.uint64(1))), 2 * filled[of_set] + (scheme is not band)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -118,8 +118,12 @@ def _summaries(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, firsts = shingle_sets(batch)
         sums = [np.append(np.uint64(0), np.cumsum(mix(values ^ np.uint64(salt)))) for salt in (1, 2)]
         a, b = ((s[firsts[1:]] - s[firsts[:-1]]).view(np.int64) for s in sums)
-        parity = [pa.array(word) for word in parity_bits(values, firsts).T]
-        yield pa.RecordBatch.from_arrays([batch.ids, pa.array(np.diff(firsts)), pa.array(a), pa.array(b), *parity], ["id", "n", "h1", "h2", *PARITY])
+        yield pa.RecordBatch.from_arrays([batch.ids, pa.array(np.diff(firsts)), pa.array(a), pa.array(b)], ["id", "n", "h1", "h2"])
+
+
+def _parities(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(frames):
+        yield pa.RecordBatch.from_arrays([batch.ids, *map(pa.array, parity_bits(*shingle_sets(batch)).T)], ["id", *PARITY])
 
 
 def _entries(buckets: int):
@@ -157,21 +161,21 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _rarest(shared: DataFrame) -> DataFrame:
-    """(segment, id, reach): the segments by which each set has to be found, the rarest it has.
+    """(segment, id, n, reach, below): the segments by which each set has to be found, the rarest it has.
 
     A partner of a set of size n differs in n/3 n-grams at most, and each
     spoils one segment at most.  So of any n/3 + 1 segments one is common, and
     if all sets choose their rarest, the rarest common one is chosen by both.
     Segments that no other set has come first.  A set that shares only a
     passage with others has enough of these and needs no others.
-    ``reach`` sums how many sets have each of the set's segments.
+    ``reach`` sums how many sets have each of the set's segments; ``below`` marks those of the band below the set's own.
     """
     sizes = materialize(shared.groupBy("segment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "segment-sizes")
     of_set = Window.partitionBy("id", "filled")
     alone = F.floor(F.col("filled") / 2) - F.count(F.lit(1)).over(of_set)
     place = F.row_number().over(of_set.orderBy("sets", "segment"))
     ranked = shared.join(sizes, "segment").withColumn("alone", alone).withColumn("place", place).withColumn("reach", F.sum("sets").over(of_set))
-    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id", "n", "reach")
+    return ranked.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") / 3) + 1).select("segment", "id", "n", "reach", (F.col("filled") % 2 == 1).alias("below"))
 
 
 def _of_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     links reach.  Ids are numbers without repeats; other columns are not looked at.
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(texts.mapInArrow(_summaries, "id bigint, n bigint, h1 bigint, h2 bigint" + "".join(f", {c} bigint" for c in PARITY)), "sets")
+    sets = materialize(texts.mapInArrow(_summaries, "id bigint, n bigint, h1 bigint, h2 bigint"), "sets")
     firsts = materialize(sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "set-firsts")
     members = materialize(sets.join(firsts, ["n", "h1", "h2"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "set-members")
     total = sets.agg(F.sum("n")).first()[0] or 0
@@ -249,13 +253,16 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # What is left to compare are pairs of different groups that can still be similar by their counts and parity bits.
     grouped = materialize(chosen.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
     mixed = materialize(grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("segment"), "mixed-segments")
-    left = materialize(grouped.join(mixed, "segment").join(sets.select("id", *PARITY), "id").drop("reach"), "open-segments")
+    left = materialize(grouped.join(mixed, "segment").drop("reach"), "mixed-sets")
+    parities = _of_texts(texts, materialize(left.select("id").distinct(), "mixed-ids")).mapInArrow(_parities, "id bigint" + "".join(f", {c} bigint" for c in PARITY))
+    left = materialize(left.join(materialize(parities, "parities"), "id"), "open-segments")
     a, b = left.alias("a"), left.alias("b")
     both_sizes = F.col("a.n") + F.col("b.n")
     enough_common = F.least("a.common", "b.common") * sum(SIMILAR) >= both_sizes * SIMILAR[0]
     different = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITY)
     few_different = different * sum(SIMILAR) <= both_sizes * (SIMILAR[1] - SIMILAR[0])
-    same_segment = F.col("a.segment") == F.col("b.segment")
+    # Sets of one band meet in that band; only sets of neighbouring bands need the lower one.
+    same_segment = (F.col("a.segment") == F.col("b.segment")) & ~(F.col("a.below") & F.col("b.below"))
     pairs = a.join(b, same_segment & F.expr("a.id < b.id and a.group <> b.group") & enough_common & few_different)
     pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     more = _verified(pairs, texts)
