@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from orrery.llm.vocabulary import SPLIT_PATTERN, parse_ranks
 
-# Entries that a worker remembers before it starts afresh: pieces and token pairs seen.
-REMEMBERED = 400_000
+# Entries that a worker remembers before it starts afresh: pieces and token pairs seen.  Both together stay near 80 MB.
+REMEMBERED = 200_000
 
 
 class TokenTable:
@@ -40,7 +40,7 @@ class TokenTable:
         for token, rank in ranks.items():
             self.ending.add_word(token.decode("latin-1"), rank)
         self.ending.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._made_of: dict[int, tuple[int, ...] | None] = {}
 
     def merge(self, data: bytes, below: int = 1 << 60) -> list[int]:
@@ -67,7 +67,8 @@ class TokenTable:
         Looks back through the joins that made them, latest first: at no time
         may the tokens that then met at the border have been the next to join.
         """
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self._fits.get(pair)
         if known is not None:
             return known
         ranks, tokens, never = self.ranks, self.tokens, 1 << 60
@@ -86,7 +87,7 @@ class TokenTable:
                 break
         if len(self._fits) >= REMEMBERED:
             self._fits.clear()
-        self._fits[left, right] = known
+        self._fits[pair] = known
         return known
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from conftest import sf_dir
+from pyspark.sql import functions as F
 from test_corpus_operators import prose
 
 import corpus_pipeline
@@ -29,3 +31,20 @@ def test_stages_take_effect(spark, tmp_path):
     words = lambda rows: sum(len(r.text.split()) for r in rows)
     assert abs(words(kept["source mix"]) - words(kept["repeated passages"])) <= 3 * 60
     assert sorted(ids("token encoding")) == sorted(ids("source mix")) and all(r.n_tokens > 0 for r in kept["token encoding"])
+
+
+def test_extra_columns_come_through_unchanged(spark):
+    names = ["id", "copy", "copies", "size", "kept", "doc", "a.b"]
+    docs = spark.read.parquet(f"{sf_dir('0.001')}/documents.parquet")
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(f"{name} "), F.col("doc_id").cast("string")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        rows = docs.select("doc_id", *[f"`{name}`" for name in names]).collect()
+        assert rows and all(list(r)[1:] == [f"{name} {r.doc_id}" for name in names] for r in rows)
+
+
+def test_an_empty_table_stays_empty(spark):
+    docs = spark.read.parquet(f"{sf_dir('0.001')}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0
