@@ -17,19 +17,25 @@ from orrery.session import fresh_work_path
 LEAST_LANGUAGE_SCORE = 0.1
 
 
+def _with_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and each whole row as ``doc``, where no column of a stage's own can clash with it."""
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no known language, null and letterless texts among them."""
     model = language_id.fit_languages(docs)
     if not model.languages:  # without labelled texts there is nothing to judge by
         return docs
-    found = language_id.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model, "doc")
+    found = language_id.identify(_with_rows(docs, "text"), model, "doc")
     return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
     groups = jaccard_join.similar_documents(docs)
-    return repeat_removal.pick(docs.withColumn("id", F.col("doc_id")), groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id")), others=True).select(docs.columns)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id"))
+    return repeat_removal.pick(_with_rows(docs, "doc_id").withColumnRenamed("doc_id", "id"), copies, others=True).select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +43,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     kept = repeat_removal.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
     # A cut can fall inside a character; the bytes left of it become replacement characters, and these go too.
     valid = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(valid, "\ufffd", ""))
-    shortened = docs.join(kept, "doc_id", "left").withColumn("text", text)
-    return shortened.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    text = F.when(F.col("kept").isNull(), F.col("doc.text")).otherwise(F.regexp_replace(valid, "\ufffd", ""))
+    shortened = _with_rows(docs, "doc_id").join(kept, "doc_id", "left").select("doc", text.alias("rest"))
+    new = {"text": F.col("rest"), "n_chars": F.length("rest").cast("bigint")}
+    return shortened.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target shares."""
-    mixed = source_mix.mix_sources(docs, keep=tuple(docs.columns))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    mixed = source_mix.mix_sources(_with_rows(docs, "doc_id", "source", "text"), keep=("doc",)).where("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
