@@ -34,6 +34,7 @@ WORDS = 5
 # Similarity as a fraction: 100 * common >= 75 * union.
 SIMILAR = (3, 4)
 BROADCAST_IDS = 500_000
+ENTRY_BYTES = 1 << 20  # text whose segments leave a task together; a worker needs a hundred times as much memory
 # 64-bit words of a set's parity bits: several times as many bits as the n-grams in which similar sets of a usual size differ.
 PARITY = [f"parity{i}" for i in range(32)]
 
@@ -109,8 +110,9 @@ def parity_bits(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """
     width, n = 64 * len(PARITY), len(firsts) - 1
     slots = np.repeat(np.arange(n) * width, np.diff(firsts)) + (mix(values.copy()) % np.uint64(width)).astype(np.int64)
-    odd = (np.bincount(slots, minlength=n * width) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64).reshape(n, len(PARITY))
+    bits = np.zeros(n * len(PARITY), np.uint64)
+    np.bitwise_xor.at(bits, slots >> 6, np.uint64(1) << (slots & 63).astype(np.uint64))
+    return bits.view(np.int64).reshape(n, len(PARITY))
 
 
 def _summaries(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +132,7 @@ def _entries(buckets: int):
     """Segments of each batch of texts by bucket, packed: low hash bits, text ids and filled segments."""
 
     def run(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(frames, 1 << 22):
+        for batch in text_batches(frames, ENTRY_BYTES):
             values, firsts = shingle_sets(batch)
             of, hashes, filled = segment_entries(values, firsts)
             if not len(of):
