@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from orrery.operators import cohorts as C
-from orrery.plans.cohort_spec import InvalidDefinition, UnsupportedDefinition, parse_definition
+from orrery.plans.cohort_spec import FixedDuration, InvalidDefinition, UnsupportedDefinition, parse_definition
 
 D = dt.date
 
@@ -131,11 +131,16 @@ def test_definition_clauses_are_validated():
     spec = parse_definition(_definition(CensorWindow={"StartDate": "2016-01-01"}))
     assert spec.censor_start == "2016-01-01" and spec.primary_limit == "First"
     with pytest.raises(UnsupportedDefinition):
-        parse_definition(_definition(EndStrategy={"DateOffset": {"Offset": 7}}))
+        parse_definition(_definition(AdditionalCriteria={"Type": "ALL"}))
+    with pytest.raises(UnsupportedDefinition, match="DateField"):
+        parse_definition(_definition(EndStrategy={"DateOffset": {"DateField": "EndDate", "Offset": 7}}))
+    assert parse_definition(_definition(EndStrategy={"DateOffset": {"Offset": 7}})).end_strategy == FixedDuration(7)
     with pytest.raises(UnsupportedDefinition):
         parse_definition(_definition(PrimaryCriteria={"CriteriaList": [{"DeviceExposure": {"CodesetId": 0}}]}))
-    with pytest.raises(UnsupportedDefinition):
-        parse_definition(_definition(PrimaryCriteria={"CriteriaList": [{"ConditionOccurrence": {"CodesetId": 0, "First": True}}]}))
+    first = [{"ConditionOccurrence": {"CodesetId": 0, "First": True}}]
+    assert parse_definition(_definition(PrimaryCriteria={"CriteriaList": first})).primary[0].first
+    with pytest.raises(UnsupportedDefinition, match="First"):
+        parse_definition(_definition(CensoringCriteria=first))
     with pytest.raises(InvalidDefinition):
         parse_definition('{"ConceptSets": [ {"id": 0, ')  # made-up truncated definition text
     with pytest.raises(InvalidDefinition):
