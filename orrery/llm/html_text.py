@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +34,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
+_DIGITS = re.compile(r"\d+")
 
 # Elements that hold other blocks; a block of text belongs to the nearest one.
 CONTAINERS = frozenset("html body main article section div td th table tbody tr ul ol dl header footer nav aside form blockquote figure details fieldset center".split())
@@ -41,21 +43,43 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address fig
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 # Elements that end an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd td th tr option".split())
-# Elements, and words in a class, id or role, that mark what isn't the article.
-ASIDE_TAGS = frozenset("nav aside footer form button head menu dialog".split())
-ASIDE_WORDS = frozenset(
+# Elements that aren't part of the article.
+ASIDE_TAGS = frozenset("nav aside footer button head menu dialog".split())
+# Names of a class, id or role that mark what isn't the article, alone or joined to each other and to words of the second list.
+ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices"
     " popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments disqus respond"
     " share sharing social related recommended newsletter subscribe signup login search pagination pager toolbar widget"
     " complementary contentinfo".split()
 )
+PLAIN_NAMES = frozenset(
+    "area bar block bottom box button buttons container form global icons inner item left links list main mobile outer page"
+    " pages post posts articles stories primary right secondary section site slot small story top unit wrap wrapper".split()
+)
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
+
+
+@dataclass(eq=False, slots=True)
+class Container:
+    """An element that holds blocks; ``path`` is a digest of the tags and classes from the page's root down to it."""
+
+    parent: Container | None = None
+    path: int = 0
+    kind: str = ""
+    # The path of the nearest article or main element, itself included.
+    article: int | None = None
+    # Named like a menu, notice or advert, or a form: not of the article unless most of the page stands in it.
+    doubtful: bool = False
+    # Characters outside links and whether there is a title, further containers within included.
+    weight: int = 0
+    title: bool = False
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
-    """A run of text with the containers that it stands in, outermost first: (number, path)."""
+    """A run of text and the nearest container that it stands in."""
 
-    containers: tuple[tuple[int, str], ...]
+    container: Container
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     title: bool = False
@@ -63,27 +87,42 @@ class Block:
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
+    def weight(self) -> int:
+        return max(0, sum(map(len, self.parts)) - 2 * self.linked)
+
+
+def aside_names(names: str) -> set[str]:
+    """The words that mark an aside, of those names that say nothing else (``sidebar-left``, but not ``with-sidebar``)."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(_NAME_WORD.findall(name))
+        if words <= ASIDE_NAMES | PLAIN_NAMES:
+            found |= words & ASIDE_NAMES
+    return found
+
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page outside menus, notices, adverts, forms and the like."""
-    stack: list[tuple[str, bool]] = []  # tag, aside
-    containers: list[tuple[int, str]] = []
-    blocks = [Block(())]
-    hidden = number = links = at = 0
+    stack: list[tuple[str, bool]] = []  # tag, hidden
+    opened: Counter[str] = Counter()
+    inner = Container()
+    containers = [inner]
+    blocks = [Block(inner)]
+    hidden = at = 0
 
     def close(depth: int) -> None:
-        nonlocal hidden, links
+        nonlocal hidden, inner
         while len(stack) > depth:
             tag, aside = stack.pop()
+            opened[tag] -= 1
             hidden -= aside
-            links -= tag == "a"
             if tag in CONTAINERS:
-                containers.pop()
+                inner = inner.parent
 
     def text(part: str) -> None:
         if part and not hidden:
             blocks[-1].parts.append(part)
-            blocks[-1].linked += len(part) if links else 0
+            blocks[-1].linked += len(part) if opened["a"] else 0
 
     for mark in _MARKUP.finditer(page):
         text(page[at : mark.start()])
@@ -94,14 +133,17 @@ def page_blocks(page: str) -> list[Block]:
         if tag == "br":
             text(" ")
         if mark[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            # An inline end tag doesn't reach out of the block that it stands in.
-            if depth is not None and (tag in BLOCKS or not any(x in BLOCKS for x, _ in stack[depth + 1 :])):
-                close(depth)
+            if opened[tag]:
+                # An inline end tag doesn't reach out of the block that it stands in.
+                depth = len(stack) - 1
+                while stack[depth][0] != tag and (tag in BLOCKS or stack[depth][0] not in BLOCKS):
+                    depth -= 1
+                if stack[depth][0] == tag:
+                    close(depth)
         else:
-            if tag in BLOCKS and tag not in ("td", "th", "tr", "li", "dt", "dd", "option") or tag in SELF_CLOSING:
-                ends = "p" if tag in BLOCKS and tag not in SELF_CLOSING else tag
-                for i in range(len(stack) - 1, -1, -1):
+            if tag in BLOCKS or tag in SELF_CLOSING:
+                ends = tag if tag in SELF_CLOSING else "p"
+                for i in range(len(stack) - 1, -1, -1) if opened[ends] else ():
                     if stack[i][0] == ends:
                         close(i)
                         break
@@ -109,72 +151,95 @@ def page_blocks(page: str) -> list[Block]:
                         break
             if tag not in VOID:
                 names = " ".join(a or b or c for _, a, b, c in _NAMING.findall(mark[4])).lower() if mark[4] else ""
-                within = any(x in ("article", "main") for x, _ in stack)
-                aside = tag in ASIDE_TAGS or tag == "header" and not within
-                aside |= tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(_NAME_WORD.findall(names))
-                aside |= tag == "article" and not {"comment", "comments"}.isdisjoint(_NAME_WORD.findall(names))
+                marks = aside_names(names) if names and tag not in ("html", "body", "main") else set()
+                comments = not COMMENT_NAMES.isdisjoint(marks)
+                doubtful = tag == "form" or tag != "article" and bool(marks)
+                aside = tag in ASIDE_TAGS or tag == "header" and not opened["article"] + opened["main"]
+                aside |= comments or doubtful and tag not in CONTAINERS
                 stack.append((tag, aside))
+                opened[tag] += 1
                 hidden += aside
-                links += tag == "a"
                 if tag in CONTAINERS:
-                    number += 1
-                    style = ".".join([tag, *sorted(re.sub(r"\d+", "0", names.replace(">", " ")).split())])
-                    containers.append((number, f"{containers[-1][1]}>{style}" if containers else style))
+                    path = _digest(f"{inner.path}>{tag}.{' '.join(sorted(_DIGITS.sub('0', names).split()))}")
+                    inner = Container(inner, path, tag, path if tag in ("article", "main") else inner.article, doubtful)
+                    containers.append(inner)
+                    inner.title = tag in ("article", "main") and not hidden
         if tag in BLOCKS:
-            blocks.append(Block(tuple(containers), title=tag == "h1" and not mark[2]))
+            blocks.append(Block(inner, title=tag == "h1" and not mark[2]))
     text(page[at:])
-    return [b for b in blocks if b.parts]
-
-
-def container_scores(blocks: Iterable[Block]) -> dict[str, float]:
+    blocks = [b for b in blocks if b.parts]
+    for block in blocks:
+        block.container.weight += block.weight()
+        block.container.title |= block.title
+    for container in reversed(containers[1:]):
+        container.parent.weight += container.weight
+        container.parent.title |= container.title
+    outside = set()
+    for container in containers[1:]:
+        frame = container.title and 2 * container.weight > containers[0].weight
+        if container.parent in outside or container.doubtful and not frame:
+            outside.add(container)
+    return [b for b in blocks if b.container not in outside]
+
+
+def container_scores(blocks: Iterable[Block]) -> dict[int, float]:
     """By path: text outside links, in full for the nearest container and halved at each further one; an article counts four times."""
-    scores: dict[str, float] = {}
+    scores: dict[int, float] = {}
     for block in blocks:
-        weight = max(0, sum(map(len, block.parts)) - 2 * block.linked)
-        for _, path in reversed(block.containers):
-            if weight < 1:
-                break
-            kind = path.rpartition(">")[2].split(".")[0]
-            scores[path] = scores.get(path, 0) + weight * (4 if kind in ("article", "main") else 1)
+        weight, container = block.weight(), block.container
+        while container.parent and weight >= 1:
+            scores[container.path] = scores.get(container.path, 0) + weight * (4 if container.kind in ("article", "main") else 1)
             weight /= 2
+            container = container.parent
     return scores
 
 
 def _digest(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+    return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def container_texts(blocks: Iterable[Block]) -> dict[str, int]:
+def container_texts(blocks: Iterable[Block]) -> dict[int, int]:
     """By path: a digest of the text whose nearest container has that path."""
-    texts: dict[str, list[str]] = {}
+    texts: dict[int, list[str]] = {}
     for block in blocks:
-        if block.containers and (text := block.text()):
-            texts.setdefault(block.containers[-1][1], []).append(text)
+        if block.container.parent and (text := block.text()):
+            texts.setdefault(block.container.path, []).append(text)
     return {path: _digest("\n".join(parts)) for path, parts in texts.items()}
 
 
-def _article(path: str) -> str | None:
-    """The nearest article or main element that ``path`` is or stands in."""
-    steps = path.split(">")
-    ends = (i for i in range(len(steps), 0, -1) if steps[i - 1].split(".")[0] in ("article", "main"))
-    return next((">".join(steps[:i]) for i in ends), None)
+def _within(blocks: Iterable[Block], path: int) -> dict[Container, bool]:
+    """Of every container around ``blocks``: is it, or does it stand in, one with that path?"""
+    known: dict[Container, bool] = {}
+    for block in blocks:
+        container, passed = block.container, []
+        while container and container not in known and container.path != path:
+            passed.append(container)
+            container = container.parent
+        inside = known.get(container, container is not None)
+        known.update(dict.fromkeys(passed if container is None else [*passed, container], inside))
+    return known
 
 
-def main_text(page: str, path: str | None = None, repeated: Iterable[str] = ()) -> str:
+def main_text(page: str, path: int | None = None, repeated: Iterable[int] = ()) -> str:
     """The blocks of the article that ``path`` is a part of, a line each; a page without that path goes by its own best container.
 
     ``repeated`` are the paths of containers that say the same on most pages.
     """
     blocks = page_blocks(page)
-    if path is None or not any(p == path for b in blocks for _, p in b.containers):
+    within = {} if path is None else _within(blocks, path)
+    if not any(within.values()):
         scores = container_scores(blocks)
         path = min(scores, key=lambda p: (-scores[p], p)) if scores else None
-    article, repeated = path and _article(path), frozenset(repeated)
+        within = {} if path is None else _within(blocks, path)
+    article = next((c.article for c in within if c.path == path), None)
+    if article is not None:
+        within = _within(blocks, article)
+    repeated = frozenset(repeated)
 
     def belongs(block: Block) -> bool:
-        if path is None or any(p == (article or path) for _, p in block.containers):
+        if path is None or within[block.container]:
             return True
-        if article or block.containers and block.containers[-1][1] in repeated:
+        if article is not None or block.container.path in repeated:
             return False
         return block.title or 2 * block.linked < sum(map(len, block.parts))
 
@@ -187,7 +252,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     Null or empty html gives an empty text.  A page whose url is null or names
     no host goes by its own scores.  Repeated pages vote as often as they
-    occur; ties between paths go to the first in order.
+    occur; a tie between paths is decided alike in every run.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.when(host != "", host).alias("host"))
@@ -203,7 +268,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                     # Whole numbers: sums don't depend on their order.
                     votes.append((host, path, texts.get(path), digest, round(1e6 * own[path] / total) if path in own else 0))
             columns = zip(*votes) if votes else [()] * 5
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "path", "text", "page", "score"])
 
     def extract(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +277,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([*frame.columns[:2], pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     votes = rows.where("host is not null and html is not null").select("host", "html").mapInArrow(
-        vote, "host string, path string, text bigint, page bigint, score bigint"
+        vote, "host string, path bigint, text bigint, page bigint, score bigint"
     )
     # Copies of a page count once where texts are compared.
     texts = votes.groupBy("host", "path", "text", "page").agg(F.sum("score").alias("score")).groupBy("host", "path", "text").agg(

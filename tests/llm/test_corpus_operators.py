@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -221,7 +223,7 @@ def test_source_targets_share_what_is_over(spark):
 
 
 def test_licenses_by_phrase_and_notice(spark):
-    mit = license_scan.NOTICES["mit"].replace("free of charge", "free of any charge")
+    mit = license_scan.NOTICES["mit"][0].replace("free of charge", "free of any charge")
     texts = [None, "Under the MIT-License. under the mit license", "CC BY NC by nc cc by", "the mit license", prose(1, 50) + " " + mit, "Apache License, Version 2.0"]
     got = {r.doc_id // 3: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
     assert len(got) == len(texts)
@@ -232,6 +234,55 @@ def test_licenses_by_phrase_and_notice(spark):
     assert got[5].base_labels == "apache-2" and (got[0].n_words, got[0].score) == (0, 0.0)
 
 
+def test_licenses_that_share_wording(spark):
+    told = {
+        "licensed under the GNU Lesser General Public License": "lgpl",
+        "licensed under the GNU Affero General Public License, version 3": "agpl",
+        "licensed under the GNU General Public License": "gpl",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "lgpl",
+        "creative commons attribution or creative commons attribution": "cc-by",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "Creative Commons Attribution-ShareAlike, before that under the GNU General Public License": "cc-by-sa,gpl",
+        "creative commons " * 50: "",
+    }
+    got = {r.doc_id // 3: r for r in license_scan.scan_licenses(frame(spark, list(told))).collect()}
+    assert [got[i].labels for i in range(len(told))] == list(told.values())
+    assert all(r.base_labels == "" and r.score <= 1 for r in got.values())
+
+
+def test_license_phrases_equal_brute_force(spark):
+    words = "under the mit license apache version 2 cc by nc CC MIT".split()
+    draw = random.Random(5)
+    texts = [draw.choice([" ", "-", ", "]).join(draw.choices(words, k=draw.randrange(80))) for _ in range(60)]
+    texts += [" ".join(draw.choices([*license_scan.PHRASES, "the", "under"], k=40)) for _ in range(40)]
+    got = {r.doc_id // 3: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(at, label) for phrase, label in license_scan.PHRASES.items() for at in range(len(found)) if found[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        expected = (len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == expected
+
+
+def test_main_text_judges_whole_names_and_keeps_what_frames_the_page():
+    body, banner = prose(3, 80), "<div class='cookie-banner'><p>We use cookies</p></div>"
+    for name in ("layout with-sidebar", "no-sidebar", "sidebar", "widget"):
+        assert html_text.main_text(f"<body><div class='{name}'><h1>Title</h1><p>{body}</p></div>{banner}</body>") == f"Title\n{body}"
+    sections = "<section class='related-work'><p>Prior work.</p></section><section class='social-history'><p>Lives alone.</p></section>"
+    page = f"<article><p>{body}</p>{sections}<div class='related-posts'><p>More posts</p></div></article>"
+    assert html_text.main_text(page) == f"{body}\nPrior work.\nLives alone."
+    assert html_text.main_text(f"<form><div><h1>Title</h1><p>{body}</p><form><p>Your name</p></form></div></form>") == f"Title\n{body}"
+    comments = "".join(f"<article class='comment'><p>{prose(i, 60)}</p></article>" for i in range(9))
+    assert html_text.main_text(f"<article><h1>Title</h1><p>{body}</p></article><div class='comments-area'>{comments}</div>") == f"Title\n{body}"
+
+
+def test_main_text_of_deeply_nested_elements():
+    begin = time.process_time()
+    assert html_text.main_text("<div>" * 40_000 + "deep text" + "</div>" * 40_000) == "deep text"
+    assert html_text.main_text("<b>" * 40_000 + "<p>x</i>" * 40_000).count("x") == 40_000
+    assert time.process_time() - begin < 30
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><body><header><h2>Site</h2></header><nav class='x'><a href=/>Home</a></nav><div class='post n{0}'><h1>Title&nbsp;{0}</h1>"
