@@ -5,7 +5,8 @@ license templates.  A hit votes for a *diagonal*: the word of the document at
 which the template would begin.  A copied passage puts its votes on one
 diagonal, and a word added or lost moves the rest to a diagonal nearby, so
 near diagonals are merged before the span is judged by how much of the
-template it covers.
+template it covers.  Licenses share wording: where spans of two notices share
+words, these count for the better covered one alone.
 """
 
 from __future__ import annotations
@@ -31,18 +32,54 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices of public licenses and usual wordings, of which a copy may miss parts.
+# Texts, notices and names of public licenses, of which a copy may miss parts.
 NOTICES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-    " documentation files (the Software), to deal in the Software without restriction, including without limitation the"
-    " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "apache-2": "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
-    " http://www.apache.org/licenses/LICENSE-2.0",
-    "gpl": "licensed under the GNU General Public License",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-    " the following conditions are met",
-    "cc-by-sa": "Creative Commons Attribution-ShareAlike",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        " documentation files (the Software), to deal in the Software without restriction, including without limitation the"
+        " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
+        " permit persons to whom the Software is furnished to do so",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+        " the following conditions are met",
+    ),
+    "zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    "unlicense": ("This is free and unencumbered software released into the public domain",),
+    "apache-2": (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+        " http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    "gpl": (
+        "under the GNU General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
+        " Free Software Foundation",
+    ),
+    "lgpl": (
+        "under the GNU Lesser General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
+        " the Free Software Foundation",
+    ),
+    "agpl": (
+        "under the GNU Affero General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by"
+        " the Free Software Foundation",
+    ),
+    "mpl-2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "epl-2": ("made available under the terms of the Eclipse Public License 2.0",),
+    "cc-by": ("Creative Commons Attribution",),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike",),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial",),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives",),
+    "cc-by-nc-sa": ("Creative Commons Attribution-NonCommercial-ShareAlike",),
+    "cc-by-nc-nd": ("Creative Commons Attribution-NonCommercial-NoDerivatives",),
 }
 
 
@@ -68,7 +105,7 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     A null or empty text has no words and no labels (empty strings).
     """
     templates = [(text, label, True) for text, label in PHRASES.items()]
-    templates += [(text, label, False) for label, text in NOTICES.items()]
+    templates += [(text, label, False) for label, texts in NOTICES.items() for text in texts]
     source = pa.RecordBatch.from_arrays([pa.array(range(len(templates))), pa.array([t[0] for t in templates])], ["i", "text"])
     (_, sizes, of, at, runs), = _runs([source])
     lengths = (sizes - RUN_WORDS + 1).tolist()
@@ -90,16 +127,25 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     rows = documents.select(F.struct(F.monotonically_increasing_id().alias("n"), F.col(id_col).alias("id")).alias("row"), F.col(text_col).alias("text"))
     hits = rows.mapInArrow(rolling, f"row {rows.dtypes[0][1]}, at bigint, run bigint").join(F.broadcast(positions), "run")
-    diagonals = hits.groupBy("row", "template", "label", "length", "exact", (F.col("at") - F.col("position")).alias("diagonal")).agg(
-        F.count_distinct("position").alias("votes"), F.min("position").alias("low"), F.max("position").alias("high")
-    )
+    hits = hits.withColumn("diagonal", F.col("at") - F.col("position"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
-    far = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > NEAR_DIAGONALS)
+    step = F.col("diagonal") - F.lag("diagonal").over(order)
+    far = F.coalesce(step > F.when(F.col("exact"), 0).otherwise(NEAR_DIAGONALS), F.lit(True))
+    span = Window.partitionBy("row", "template", "span")
+    # A template has few positions, so a span's set of them is small however often they occur.
+    covered = F.size(F.collect_set("position").over(span)) / F.greatest(F.col("length"), F.lit(1))
+    rank = F.struct(~F.col("exact"), "covered", "length", "template")
     spans = (
-        diagonals.withColumn("span", F.sum(F.coalesce(far, F.lit(True)).cast("int")).over(order))
+        hits.withColumn("far", far)
+        .withColumn("span", F.sum(F.col("far").cast("int")).over(order))
+        .withColumn("covered", covered)
+        .withColumn("best", F.max(rank).over(Window.partitionBy("row", "at"))["template"])
         .groupBy("row", "template", "label", "length", "exact", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.greatest(F.col("length"), F.lit(1))))
+        .agg(
+            F.count_distinct(F.when(F.col("exact") | (F.col("best") == F.col("template")), F.col("position"))).alias("votes"),
+            F.min("diagonal").alias("start"),
+        )
+        .withColumn("coverage", F.col("votes") / F.greatest(F.col("length"), F.lit(1)))
     )
     base = F.col("exact") & (F.col("coverage") == 1)
     found = base | (F.col("template").isNotNull() & ~F.col("exact") & (F.col("coverage") >= LEAST_COVERAGE))
