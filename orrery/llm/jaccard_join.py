@@ -34,7 +34,7 @@ WORDS = 5
 # Similarity as a fraction: 100 * common >= 75 * union.
 SIMILAR = (3, 4)
 BROADCAST_IDS = 500_000
-ENTRY_BYTES = 1 << 20  # text whose segments leave a task together; a worker needs a hundred times as much memory
+ENTRY_BYTES = 1 << 19  # text whose segments leave a task together; a worker needs a hundred times as much memory
 # 64-bit words of a set's parity bits: several times as many bits as the n-grams in which similar sets of a usual size differ.
 PARITY = [f"parity{i}" for i in range(32)]
 
