@@ -19,6 +19,8 @@ CENSORED_DEFINITION = "definitions/target_censored_by_infection.json"
 MULTI_DOMAIN_DEFINITION = "definitions/multi_domain_entry.json"
 TARGET_ID, OUTCOME_ID, PRIOR_DRUG_ID, CENSORED_ID, MULTI_DOMAIN_ID = 1, 2, 3, 4, 5
 LOOKBACK_DAYS = 365
+# The concept right above the drug classes that treatment pathways tell apart.
+DRUG_CLASSES_ROOT = 5000000
 REF_YEAR = 2025
 SEED = 42
 

@@ -8,6 +8,7 @@ from orrery.jobs import common as S
 from orrery.operators import features as X
 from orrery.operators.quality import quality_report
 from orrery.plans import population as plan
+from orrery.plans import usage
 from orrery.sources.cdm import Cdm
 
 
@@ -31,3 +32,18 @@ def study_population(spark: SparkSession, location: str) -> DataFrame:
     kept = population.filter("excluded_by is null").drop("excluded_by")
     kept.write.mode("overwrite").parquet(S.output_path(spark, location, "study_population"))
     return population
+
+
+def concept_usage_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Records and persons of every concept, alone and with its descendants, for choosing a definition's concepts."""
+    return usage.concept_usage(Cdm(spark, location))
+
+
+def incidence_rates(spark: SparkSession, location: str) -> DataFrame:
+    """How often the outcome newly occurs in the target cohort per 1,000 person-years, by gender, age and year."""
+    return usage.incidence_rates(Cdm(spark, location), S.target_cohort(spark, location), S.outcome_cohort(spark, location))
+
+
+def treatment_pathways(spark: SparkSession, location: str) -> DataFrame:
+    """Which drug classes follow the target diagnosis, in what order and how soon."""
+    return usage.treatment_pathways(Cdm(spark, location), S.target_cohort(spark, location), S.DRUG_CLASSES_ROOT)
