@@ -15,6 +15,8 @@ from orrery.sources.study_files import read_study_files
 
 EXTRACT = "cx2021"
 COUNTRY = "Aurelia"
+# Census rounds that are compared, by year.
+ROUNDS = {"2011": "cx2011", "2021": "cx2021"}
 
 
 def _settings(spark: SparkSession, location: str, output: bool = False) -> plan.CensusSettings:
@@ -89,3 +91,16 @@ def census_level_counts_by_extract(spark: SparkSession, location: str) -> DataFr
 def census_level_shares(spark: SparkSession, location: str) -> DataFrame:
     """Share of each education level among all records of a region, so regions of any size compare."""
     return G.level_shares(region_code_counts(spark, location), G.EDUCATION_LEVELS, plan.REGION, plan.CODE)
+
+
+def census_indicator_change(spark: SparkSession, location: str) -> DataFrame:
+    """How each region's education levels shifted between two census rounds, weighted to the population."""
+    rounds = {year: plan.CensusSettings(location=location, extract_id=extract, country=COUNTRY) for year, extract in ROUNDS.items()}
+    return G.level_share_change({year: plan.records(spark, s) for year, s in rounds.items()})
+
+
+def regional_risk_ranking(spark: SparkSession, location: str) -> DataFrame:
+    """The country's regions ranked by low education, unemployment and low wages."""
+    boundaries = read_table(spark, location, "region_boundaries")
+    regions = G.cast_region_key(boundaries.where(boundaries["CNTRY_NAME"] == COUNTRY))
+    return G.rank_regions(plan.records(spark, _settings(spark, location)), regions)

@@ -128,3 +128,62 @@ def level_shares(code_counts: DataFrame, mapping: dict[str, list[int]] = EDUCATI
     return joined.select(
         region, "level", "count", "n_records", (F.col("count") / F.col("n_records")).cast("double").alias("share")
     )
+
+
+def _weight(col: str = "PERWT") -> F.Column:
+    """Person weights as exact decimals: their sums don't depend on the order of records."""
+    return F.col(col).cast("decimal(28,8)")
+
+
+def level_share_change(rounds: dict[str, DataFrame], mapping: dict[str, list[int]] = EDUCATION_LEVELS, region: str = "ENUTS2_2013", code: str = "EDUCPL") -> DataFrame:
+    """Weighted share of each level in its region by census round, and ``change`` from the first round to the last.
+
+    Records without region, level or weight don't count.  A share is 0 if the
+    round has others of the region only, and null if it has none or their
+    weights sum to 0.
+    """
+    names = list(rounds)
+    parts = [
+        drop_unmapped(recode(records, code, mapping)).where(F.col(region).isNotNull() & F.col("PERWT").isNotNull())
+        .groupBy(region, "level").agg(F.sum(_weight()).alias(name))
+        for name, records in rounds.items()
+    ]
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.join(part, [region, "level"], "full")
+    of_region = Window.partitionBy(region)
+    share = lambda name: F.try_divide(F.coalesce(F.col(name), F.lit(0)).cast("double"), F.sum(name).over(of_region).cast("double"))
+    shares = both.select(region, "level", *(share(name).alias(f"share_{name}") for name in names))
+    return shares.withColumn("change", F.round(F.col(f"share_{names[-1]}") - F.col(f"share_{names[0]}"), 6))
+
+
+def rank_regions(records: DataFrame, regions: DataFrame, mapping: dict[str, list[int]] = EDUCATION_LEVELS, region: str = "ENUTS2_2013") -> DataFrame:
+    """``(indicator, region_code, region_name, value, risk_rank)``: regions by low education, unemployment and median wage.
+
+    Every record counts with its weight.  The median wage is the smallest wage
+    up to which records hold half the weight of all with a wage.  Rank 1 is the
+    highest share or lowest wage; equal values share a rank, and a region
+    without the records that an indicator needs has neither value nor rank.
+    """
+    weight, level = _weight(), F.col("level")
+    weights = {
+        "low": F.when(level == next(iter(mapping)), weight), "levels": F.when(level.isNotNull(), weight),
+        "jobless": F.when(F.col("EMPSTAT") == 2, weight), "active": F.when(F.col("EMPSTAT").isin(1, 2), weight),
+        "earning": F.when(F.col("INCWAGE").isNotNull(), weight),
+    }
+    known = recode(records.where("PERWT is not null"), "EDUCPL", mapping)
+    # One row for each wage of a region serves all three indicators.
+    by_wage = known.groupBy(F.col(region).alias("region_code"), "INCWAGE").agg(*(F.sum(w).alias(name) for name, w in weights.items()))
+    of_region = Window.partitionBy("region_code")
+    half = (2 * F.sum("earning").over(of_region.orderBy("INCWAGE")) >= F.sum("earning").over(of_region)) & (F.sum("earning").over(of_region) > 0)
+    share = lambda part, whole: F.round(F.try_divide(F.coalesce(F.sum(part), F.lit(0)).cast("double"), F.sum(whole).cast("double")), 6)
+    values = by_wage.withColumn("half", half).groupBy("region_code").agg(
+        share("low", "levels").alias("low_education"), share("jobless", "active").alias("unemployment"),
+        F.min(F.when(F.col("half"), F.col("INCWAGE"))).cast("double").alias("median_wage"),
+    )
+    rows = regions.select("region_code", "region_name").join(values, "region_code", "left").unpivot(
+        ["region_code", "region_name"], ["low_education", "unemployment", "median_wage"], "indicator", "value"
+    )
+    order = F.when(F.col("indicator") == "median_wage", F.col("value")).otherwise(-F.col("value")).asc_nulls_last()
+    rank = F.when(F.col("value").isNotNull(), F.rank().over(Window.partitionBy("indicator").orderBy(order)).cast("bigint"))
+    return rows.select("indicator", "region_code", "region_name", "value", rank.alias("risk_rank"))
