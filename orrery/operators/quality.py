@@ -16,6 +16,21 @@ CHECKS = [
     "n_rows", "n_repeated", "n_unknown_person", "n_outside_observation", "n_unmapped", "n_outside_hierarchy", "n_end_before_start",
 ]
 
+# Records that one task groups by id or by person and day; most groups have one record, so this bounds the task's memory.
+TASK_ROWS = 500_000
+# Parts in which the records of one person and day are counted.
+DAY_PARTS = 16
+
+
+def _counted(records: DataFrame, n_rows: int) -> DataFrame:
+    """The distinct rows of ``records`` with their number ``n``, grouped in as many tasks as ``n_rows`` needs.
+
+    Left to itself, adaptive execution sizes these tasks by compressed bytes,
+    and ids compress so well that millions of groups would meet in one task.
+    """
+    keys = records.columns
+    return records.repartition(1 + n_rows // TASK_ROWS, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
 
 def _table_checks(domain: Domain, events: DataFrame, persons: DataFrame, spans: DataFrame, known: DataFrame | None) -> list[DataFrame]:
     """Rows of counts, each holding some of ``CHECKS`` for one part of the records.
@@ -23,16 +38,19 @@ def _table_checks(domain: Domain, events: DataFrame, persons: DataFrame, spans:
     Records are counted by person and day, and by concept, before they meet
     the other tables, so a person or concept with very many records weighs no
     more than any other.  A person's observation spans don't overlap, so no
-    count is matched twice.
+    count is matched twice.  Counts stream past the persons and spans, which
+    are hashed, so that the many need no sorting.
     """
     rows = F.count(F.lit(1))
     plain = [rows.alias("n_rows"), F.count_if(F.col(domain.concept_col) == 0).alias("n_unmapped")]
     if domain.end_col:
         plain.append(F.count_if(F.col(domain.end_col) < F.col(domain.date_col)).alias("n_end_before_start"))
-    repeated = events.groupBy(domain.id_col).agg((rows - 1).alias("n_repeated"))
-    days = events.groupBy("person_id", F.col(domain.date_col).alias("day")).agg(rows.alias("n"))
+    n_rows = events.count()
+    repeated = _counted(events.select(domain.id_col), n_rows).select((F.col("n") - 1).alias("n_repeated"))
+    part = F.pmod(F.hash(domain.id_col), F.lit(DAY_PARTS)).alias("part")
+    days = _counted(events.select("person_id", F.col(domain.date_col).alias("day"), part), n_rows)
     observed = (F.col("person_id") == F.col("observed")) & F.col("day").between(F.col("era_start"), F.col("era_end"))
-    checked = days.join(persons, F.col("person_id") == F.col("known"), "left").join(spans, observed, "left")
+    checked = days.join(persons.hint("shuffle_hash"), F.col("person_id") == F.col("known"), "left").join(spans.hint("shuffle_hash"), observed, "left")
     lost = lambda found: F.when(F.col(found).isNull(), F.col("n")).otherwise(0)
     parts = [events.agg(*plain), repeated, checked.select(lost("known").alias("n_unknown_person"), lost("observed").alias("n_outside_observation"))]
     if known is not None:

@@ -7,10 +7,12 @@ from datetime import timedelta
 
 import pytest
 from conftest import sf_dir
+from pyspark.sql import functions as F
 
 from orrery.jobs import common as S
 from orrery.jobs import population as jobs
 from orrery.operators import features as X
+from orrery.operators import quality
 from orrery.plans.population import attrition, characterize
 from orrery.sources.cdm import Cdm
 
@@ -79,3 +81,14 @@ def test_study_population_equals_rule_by_rule(spark, study):
     steps = {r.rule: (r.n_subjects, r.n_outcomes) for r in attrition(population).collect()}
     kept = [w for w in want.values() if w[3] is None]
     assert steps["all"] == (len(target), len(sick)) and steps["short_follow_up"] == (len(kept), sum(w[2] for w in kept))
+
+
+def test_quality_report_groups_few_records_in_a_task(spark, monkeypatch):
+    report = lambda: sorted(map(str, jobs.cdm_quality_report(spark, sf_dir("0.001")).collect()))
+    whole = report()
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    ids = spark.range(2000).select(F.col("id") % 1500)
+    tasks = quality._counted(ids, 2000).groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)), F.sum("n")).collect()
+    assert [sum(r[i] for r in tasks) for i in (1, 2)] == [1500, 2000]
+    assert max(r[1] for r in tasks) < 200
+    assert report() == whole
