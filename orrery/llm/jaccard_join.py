@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
-from orrery.llm.text_batches import SPACED_WORD, TextBatch, mix, ragged_ranges, run_hashes, text_batches, word_hashes
+from orrery.llm.text_batches import SPACED_WORD, TextBatch, gives_memory_back, mix, ragged_ranges, run_hashes, text_batches, word_hashes
 from orrery.session import materialize
 
 WORDS = 5
@@ -115,6 +115,7 @@ def parity_bits(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return bits.view(np.int64).reshape(n, len(PARITY))
 
 
+@gives_memory_back
 def _summaries(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(frames):
         values, firsts = shingle_sets(batch)
@@ -123,6 +124,7 @@ def _summaries(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.ids, pa.array(np.diff(firsts)), pa.array(a), pa.array(b)], ["id", "n", "h1", "h2"])
 
 
+@gives_memory_back
 def _parities(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(frames):
         yield pa.RecordBatch.from_arrays([batch.ids, *map(pa.array, parity_bits(*shingle_sets(batch)).T)], ["id", *PARITY])
@@ -131,6 +133,7 @@ def _parities(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _entries(buckets: int):
     """Segments of each batch of texts by bucket, packed: low hash bits, text ids and filled segments."""
 
+    @gives_memory_back
     def run(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(frames, ENTRY_BYTES):
             values, firsts = shingle_sets(batch)
@@ -188,6 +191,7 @@ def _of_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
 def _with_partners(chosen: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of ``chosen`` whose set can be similar to another there, with ``common``: how many of its n-grams others there have."""
 
+    @gives_memory_back
     def grams(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(frames):
             values, firsts = shingle_sets(batch)
@@ -206,12 +210,14 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = materialize(pairs, "pairs")
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
 
+    @gives_memory_back
     def sets(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(frames):
             values, firsts = shingle_sets(batch)
             packed = [values[i:j].tobytes() for i, j in zip(firsts, firsts[1:])]
             yield pa.RecordBatch.from_arrays([batch.ids, pa.array(packed, pa.binary())], ["id", "grams"])
 
+    @gives_memory_back
     def check(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             similar = []

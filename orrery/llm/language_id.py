@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from orrery.llm.text_batches import TextBatch, mix, text_batches
+from orrery.llm.text_batches import TextBatch, gives_memory_back, mix, text_batches
 
 GRAM_BYTES = 4
 UNDETERMINED = "und"
@@ -83,6 +83,7 @@ def fit_languages(
     keep = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     sampled = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(keep, F.col("lang")) * 1_000_003)
 
+    @gives_memory_back
     def grams(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(_lowered(frames)):
             found, firsts = _grams(batch)
@@ -124,6 +125,7 @@ def identify(documents: DataFrame, model: LanguageFilter, id_col: str = "doc_id"
     One row comes out per row that goes in; other columns are not looked at.
     """
 
+    @gives_memory_back
     def run(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(_lowered(frames)):
             grams, firsts = _grams(batch)

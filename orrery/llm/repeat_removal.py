@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.llm.text_batches import SYMBOLS, TextBatch, mix, text_batches
+from orrery.llm.text_batches import SYMBOLS, TextBatch, gives_memory_back, mix, text_batches
 from orrery.session import materialize
 
 LENGTH = 400
@@ -79,6 +79,7 @@ def _anchors(batch: TextBatch, length: int) -> tuple[np.ndarray, ...]:
 def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, low, high) for texts (id bigint, text): passages of ``length`` bytes that begin at byte low, ..., high occur elsewhere too."""
 
+    @gives_memory_back
     def anchors(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(frames):
             of, low, high, anchor, stretch = _anchors(batch, length)
@@ -100,6 +101,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     unsettled = materialize(unsettled, "unsettled-stretches")
 
+    @gives_memory_back
     def passages(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for row in range(len(frame)):
@@ -137,6 +139,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
     spans = repeated_passages(texts, length).groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     spans = materialize(spans, "repeated-spans")
 
+    @gives_memory_back
     def cut(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in (f for f in frames if len(f)):
             out = []
@@ -147,7 +150,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
                 gone = np.cumsum(edges[:-1]) > 0
                 starts = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
                 out.append((len(data), int(gone.sum()), starts, data[~gone].tobytes()))
-            yield pa.RecordBatch.from_arrays([frame.column(0), *(pa.array(x, t) for x, t in zip(zip(*out), kinds))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(frame.column(0).to_numpy()), *(pa.array(x, t) for x, t in zip(zip(*out), kinds))], names)
 
     kinds, names = (pa.int64(), pa.int64(), pa.int64(), pa.binary()), ["id", "n_bytes", "n_removed", "n_spans", "kept"]
     touched = pick(texts, spans).join(spans, "id").mapInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import os
 import random
 import re
 import time
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -332,3 +336,22 @@ def test_empty_tables(spark):
         repeat_removal.remove_repeats(docs), embedding_dedup.dedup_embeddings(vectors), html_text.extract_main_text(pages),
     ):
         assert result.count() == 0
+
+
+def test_a_worker_keeps_no_memory_after_its_task():
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+    text = prose(1, 400)
+
+    def frames():
+        for _ in range(2):
+            stream = io.BytesIO()
+            frame = pa.record_batch({"id": np.arange(8_000), "text": pa.array([text] * 8_000)})
+            with pa.ipc.new_stream(stream, frame.schema) as writer:
+                writer.write_batch(frame)
+            yield from pa.ipc.open_stream(stream.getvalue())
+
+    pa.default_memory_pool().release_unused()
+    before = resident()
+    for last in jaccard_join._summaries(frames()):
+        pass
+    assert len(last) and resident() - before < 40
