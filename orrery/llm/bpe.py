@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from orrery.llm.text_batches import gives_memory_back, map_texts
 from orrery.llm.vocabulary import SPLIT_PATTERN, parse_ranks
 
 # Entries that a worker remembers before it starts afresh: pieces and token pairs seen.  Both together stay near 80 MB.
@@ -163,6 +164,7 @@ def encode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
     row that goes in, repeated ids included; other columns are not looked at.
     """
 
+    @gives_memory_back
     def run(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known, split = _tokens(ranks), _remembered(ranks), regex.compile(SPLIT_PATTERN).findall
 
@@ -185,12 +187,13 @@ def encode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(out, pa.binary())], [id_col, "tokens"])
 
     rows = documents.select(id_col, text_col)
-    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, tokens binary")
+    return map_texts(rows, run, f"`{id_col}` {rows.dtypes[0][1]}, tokens binary")
 
 
 def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
     """(id, decoded): the bytes that each row's token ids stand for; null tokens stand for none."""
 
+    @gives_memory_back
     def run(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(ranks).tokens.__getitem__
         for frame in frames:
@@ -201,4 +204,4 @@ def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", tokens_col:
 
     rows = encoded.select(id_col, tokens_col)
     schema = [id_col, "decoded", tokens_col]
-    return rows.mapInArrow(run, f"`{id_col}` {rows.dtypes[0][1]}, decoded binary, `{tokens_col}` binary")
+    return map_texts(rows, run, f"`{id_col}` {rows.dtypes[0][1]}, decoded binary, `{tokens_col}` binary")

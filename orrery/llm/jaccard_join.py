@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
-from orrery.llm.text_batches import SPACED_WORD, TextBatch, gives_memory_back, mix, ragged_ranges, run_hashes, text_batches, word_hashes
+from orrery.llm.text_batches import SPACED_WORD, TextBatch, gives_memory_back, map_texts, mix, ragged_ranges, run_hashes, text_batches, word_hashes
 from orrery.session import materialize
 
 WORDS = 5
@@ -199,7 +199,7 @@ def _with_partners(chosen: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.ids.take(pa.array(of)), pa.array(values.view(np.int64))], ["id", "gram"])
 
     ids = materialize(chosen.select("id").distinct(), "chosen-ids")
-    by_gram = _of_texts(texts, ids).mapInArrow(grams, "id bigint, gram bigint").groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("id").alias("id"))
+    by_gram = map_texts(_of_texts(texts, ids), grams, "id bigint, gram bigint").groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("id").alias("id"))
     own = by_gram.where("sets = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
     common = F.col("n") - F.coalesce("own", F.lit(0))
     return chosen.join(materialize(own, "own-grams"), "id", "left").withColumn("common", common).drop("own").where(F.col("common") * SIMILAR[1] >= F.col("n") * SIMILAR[0])
@@ -227,9 +227,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 similar.append(SIMILAR[1] * common >= SIMILAR[0] * (len(x) + len(y) - common))
             yield frame.filter(pa.array(similar, pa.bool_())).select([0, 1])
 
-    grams = materialize(_of_texts(texts, ids).mapInArrow(sets, "id bigint, grams binary"), "pair-sets")
+    grams = materialize(map_texts(_of_texts(texts, ids), sets, "id bigint, grams binary"), "pair-sets")
     both = pairs.join(grams.toDF("a", "x"), "a").join(grams.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return materialize(both.mapInArrow(check, "a bigint, b bigint"), "similar")
+    return materialize(map_texts(both, check, "a bigint, b bigint"), "similar")
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -241,12 +241,12 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     links reach.  Ids are numbers without repeats; other columns are not looked at.
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(texts.mapInArrow(_summaries, "id bigint, n bigint, h1 bigint, h2 bigint"), "sets")
+    sets = materialize(map_texts(texts, _summaries, "id bigint, n bigint, h1 bigint, h2 bigint"), "sets")
     firsts = materialize(sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "set-firsts")
     members = materialize(sets.join(firsts, ["n", "h1", "h2"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "set-members")
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = 1 + total // 500_000
-    entries = texts.where("id is not null").mapInArrow(_entries(buckets), "bucket int, low binary, ids binary, filled binary")
+    entries = map_texts(texts.where("id is not null"), _entries(buckets), "bucket int, low binary, ids binary, filled binary")
     shared = entries.groupBy("bucket").applyInArrow(_shared, "segment bigint, id bigint, filled int")
     shared = materialize(shared, "shared-segments").join(members.where("id = first").select("id", "n"), "id")
     chosen = materialize(_rarest(materialize(shared, "segments")), "chosen-segments")
@@ -262,7 +262,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     grouped = materialize(chosen.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-segments")
     mixed = materialize(grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("segment"), "mixed-segments")
     left = materialize(grouped.join(mixed, "segment").drop("reach"), "mixed-sets")
-    parities = _of_texts(texts, materialize(left.select("id").distinct(), "mixed-ids")).mapInArrow(_parities, "id bigint" + "".join(f", {c} bigint" for c in PARITY))
+    parities = map_texts(_of_texts(texts, materialize(left.select("id").distinct(), "mixed-ids")), _parities, "id bigint" + "".join(f", {c} bigint" for c in PARITY))
     left = materialize(left.join(materialize(parities, "parities"), "id"), "open-segments")
     a, b = left.alias("a"), left.alias("b")
     both_sizes = F.col("a.n") + F.col("b.n")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from orrery.llm.text_batches import TextBatch, gives_memory_back, mix, text_batches
+from orrery.llm.text_batches import TextBatch, gives_memory_back, map_texts, mix, text_batches
 
 GRAM_BYTES = 4
 UNDETERMINED = "und"
@@ -94,7 +94,7 @@ def fit_languages(
             sizes = np.diff(batch.bounds)
             yield pa.RecordBatch.from_arrays([batch.ids.cast(pa.string()), pa.array(np.zeros(len(sizes), np.int64)), pa.array(np.ones(len(sizes), np.int64))], ["lang", "gram", "n"])
 
-    found = sampled.mapInArrow(grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    found = map_texts(sampled, grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # The row with n-gram 0, which no text has, counts the texts.  A gram under the least share of the smallest sample can't count; what is left is bounded by the sample.
     found = found.where((F.col("gram") == 0) | (F.col("n") >= F.element_at(F.create_map(
         *[F.lit(x) for lang, n in counts.items() for x in (lang, 0.8 * least_share * min(n, per_language))]), F.col("lang"))))
@@ -145,4 +145,4 @@ def identify(documents: DataFrame, model: LanguageFilter, id_col: str = "doc_id"
 
     rows = documents.select(id_col, text_col)
     schema = StructType([rows.schema[0], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(run, schema)
+    return map_texts(rows, run, schema)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.llm.text_batches import SYMBOLS, TextBatch, gives_memory_back, mix, text_batches
+from orrery.llm.text_batches import SYMBOLS, TextBatch, gives_memory_back, map_texts, mix, text_batches
 from orrery.session import materialize
 
 LENGTH = 400
@@ -88,7 +88,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 ["id", "low", "high", "anchor", "stretch"],
             )
 
-    found = materialize(texts.mapInArrow(anchors, "id bigint, low int, high int, anchor bigint, stretch bigint"), "anchors")
+    found = materialize(map_texts(texts, anchors, "id bigint, low int, high int, anchor bigint, stretch bigint"), "anchors")
     kinds = materialize(
         found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "low", "high")).alias("one")), "stretches"
     )
@@ -116,7 +116,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                     ["name", "id", "at", "open"],
                 )
 
-    single = materialize(pick(texts, unsettled).join(unsettled, "id").mapInArrow(passages, "name bigint, id bigint, at int, open boolean"), "passages")
+    single = materialize(map_texts(pick(texts, unsettled).join(unsettled, "id"), passages, "name bigint, id bigint, at int, open boolean"), "passages")
     again = materialize(single.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name"), "repeated-passages")
     return settled.union(single.where("open").join(again, "name").select("id", "at", "at"))
 
@@ -153,7 +153,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
             yield pa.RecordBatch.from_arrays([pa.array(frame.column(0).to_numpy()), *(pa.array(x, t) for x, t in zip(zip(*out), kinds))], names)
 
     kinds, names = (pa.int64(), pa.int64(), pa.int64(), pa.binary()), ["id", "n_bytes", "n_removed", "n_spans", "kept"]
-    touched = pick(texts, spans).join(spans, "id").mapInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    touched = map_texts(pick(texts, spans).join(spans, "id"), cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     none = F.lit(0).cast("bigint")
     whole = pick(texts, spans, others=True).select("id", F.octet_length("text").cast("bigint"), none, none, F.encode("text", "UTF-8"))
     return touched.union(whole).withColumnRenamed("id", id_col)

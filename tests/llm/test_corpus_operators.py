@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orrery.llm import bpe, embedding_dedup, fingerprints, html_text, jaccard_join, language_id, license_scan, piece_counts
 from orrery.llm import repeat_removal, source_mix
+from orrery.llm.text_batches import ARROW_BYTES, map_texts
 from orrery.llm.vocabulary import SPLIT_PATTERN, parse_ranks, rank_file
 
 WORDS = [a + b for a in "ka lo mi ter und sch".split() for b in "ra non tis ble o ü".split()]
@@ -355,3 +356,14 @@ def test_a_worker_keeps_no_memory_after_its_task():
     for last in jaccard_join._summaries(frames()):
         pass
     assert len(last) and resident() - before < 40
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    def sizes(frames):
+        for batch in frames:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)], "bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, 1, 1).select("id", F.repeat(F.lit("word "), 2000).alias("text"))
+    found = map_texts(texts, sizes, "n bigint, bytes bigint").collect()
+    assert sum(r["n"] for r in found) == 2000
+    assert max(r["bytes"] for r in found) < 1.2 * ARROW_BYTES
