@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
 from orrery.llm.text_batches import SPACED_WORD, TextBatch, gives_memory_back, map_texts, mix, ragged_ranges, run_hashes, text_batches, word_hashes
-from orrery.session import materialize
+from orrery.session import materialize, materialize_only
 
 WORDS = 5
 # Similarity as a fraction: 100 * common >= 75 * union.
@@ -241,6 +241,11 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     links reach.  Ids are numbers without repeats; other columns are not looked at.
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    return materialize_only(lambda: _grouped(texts), "similar-documents").withColumnRenamed("id", id_col)
+
+
+def _grouped(texts: DataFrame) -> DataFrame:
+    """(id, n_shingles, component_id) of texts (id bigint, text)."""
     sets = materialize(map_texts(texts, _summaries, "id bigint, n bigint, h1 bigint, h2 bigint"), "sets")
     firsts = materialize(sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "set-firsts")
     members = materialize(sets.join(firsts, ["n", "h1", "h2"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "set-members")
@@ -277,5 +282,5 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     if more.take(1):
         groups = materialize(connected_components(links.union(more)).toDF("id", "group"), "groups")
     return members.join(groups.toDF("first", "group"), "first", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("group", "first").alias("component_id")
+        "id", F.col("n").alias("n_shingles"), F.coalesce("group", "first").alias("component_id")
     )

@@ -11,19 +11,22 @@ their *anchor*.  Equal passages have equal anchors, so it is enough to group
 anchors; where the stretches around equal anchors are equal too, all
 passages there repeat.  Only where they differ are names doubled once more and
 grouped position by position.
+
+Passages are counted in bytes, and on request in words too.  Names then begin
+with single words, whatever white space stands between them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.llm.text_batches import SYMBOLS, TextBatch, gives_memory_back, map_texts, mix, text_batches
-from orrery.session import materialize
+from orrery.llm.text_batches import SPACED_WORD, SYMBOLS, TextBatch, gives_memory_back, map_texts, mix, text_batches, word_hashes, word_spans
+from orrery.session import materialize, materialize_only
 
 LENGTH = 400
 # Sets of ids up to this size are sent to every executor; larger ones are joined by a shuffle.
@@ -34,9 +37,19 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def string_names(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit name of the string of ``length`` bytes at every position where one fits."""
-    names, h = SYMBOLS[data], 1
+def byte_names(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The name of every byte, and how many come before each text."""
+    return SYMBOLS[batch.data], batch.bounds
+
+
+def word_names(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The name of every word, and how many come before each text."""
+    return word_hashes(batch, SPACED_WORD, any_case=False)
+
+
+def string_names(names: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit name of the string of ``length`` bytes or words at every position where one fits, from their own names."""
+    h = 1
     while 2 * h <= length:
         names, h = _pair(names[: len(names) - h], names[h:]), 2 * h
     if h < length:
@@ -55,16 +68,16 @@ def _smallest(names: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _anchors(batch: TextBatch, length: int) -> tuple[np.ndarray, ...]:
+def _anchors(single: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Stretches of neighbouring passages with one anchor: text, first and last passage, anchor's name, stretch's name."""
-    if len(batch.data) < length:
+    if len(single) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     half = length // 2
-    names = string_names(batch.data, half)
+    names = string_names(single, half)
     whole = _pair(names[: len(names) - (length - half)], names[length - half :])
     anchor = _smallest(names, length - half + 1)
-    of = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(batch.bounds))[: len(anchor)]
-    fits = np.arange(len(anchor)) + length <= batch.bounds[1:][of]
+    of = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))[: len(anchor)]
+    fits = np.arange(len(anchor)) + length <= bounds[1:][of]
     at = np.flatnonzero(fits)
     if not len(at):
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
@@ -72,17 +85,20 @@ def _anchors(batch: TextBatch, length: int) -> tuple[np.ndarray, ...]:
     low, high = at[first], at[np.append(np.flatnonzero(first)[1:] - 1, len(at) - 1)]
     place = (high - low) * length + anchor[low] - low
     stretch = _pair(_pair(whole[low], whole[high]), place.astype(np.uint64))
-    start = batch.bounds[of[low]]
+    start = bounds[of[low]]
     return of[low], low - start, high - start, names[anchor[low]], stretch
 
 
-def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, low, high) for texts (id bigint, text): passages of ``length`` bytes that begin at byte low, ..., high occur elsewhere too."""
+def repeated_passages(texts: DataFrame, length: int = LENGTH, unit_names: Callable[[TextBatch], tuple[np.ndarray, np.ndarray]] = byte_names) -> DataFrame:
+    """(id, low, high) for texts (id bigint, text): passages of ``length`` bytes that begin at byte low, ..., high occur elsewhere too.
+
+    With ``word_names`` as ``unit_names``, length and positions count words.
+    """
 
     @gives_memory_back
     def anchors(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(frames):
-            of, low, high, anchor, stretch = _anchors(batch, length)
+            of, low, high, anchor, stretch = _anchors(*unit_names(batch), length)
             yield pa.RecordBatch.from_arrays(
                 [batch.ids.take(pa.array(of)), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64))],
                 ["id", "low", "high", "anchor", "stretch"],
@@ -105,7 +121,8 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     def passages(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for row in range(len(frame)):
-                names = string_names(np.frombuffer(frame.column(1)[row].as_py().encode(), np.uint8), length // 2)
+                (text,) = text_batches([frame.slice(row, 1)])
+                names = string_names(unit_names(text)[0], length // 2)
                 names = _pair(names[: len(names) - (length - length // 2)], names[length - length // 2 :])
                 parts = frame.column(2)[row].values
                 low, high, open_ = (parts.field(i).to_numpy(zero_copy_only=False) for i in range(3))
@@ -127,17 +144,24 @@ def pick(texts: DataFrame, ids: DataFrame, others: bool = False) -> DataFrame:
     return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_anti" if others else "left_semi")
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", words: int | None = None) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept): each text's UTF-8 bytes without those in repeated passages.
 
     A byte goes if it lies in a string of ``length`` bytes that begins
     anywhere else too, in the same text or another; overlapping strings count
-    and every copy goes.  ``n_spans`` counts the runs removed.  A null text is
+    and every copy goes.  With ``words``, so do passages of that many words that
+    occur again, however few bytes they have.  ``n_spans`` counts the runs removed.  A null text is
     empty.  Ids are numbers without repeats; a null id is left out.
     """
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_passages(texts, length).groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    spans = materialize(spans, "repeated-spans")
+
+    def all_spans() -> DataFrame:
+        found = materialize_only(lambda: repeated_passages(texts, length), "repeated-bytes").withColumn("in_words", F.lit(False))
+        if words:
+            found = found.union(materialize_only(lambda: repeated_passages(texts, words, word_names), "repeated-words").withColumn("in_words", F.lit(True)))
+        return found.groupBy("id").agg(F.collect_list(F.struct("low", "high", "in_words")).alias("spans"))
+
+    spans = materialize_only(all_spans, "repeated-spans")
 
     @gives_memory_back
     def cut(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +169,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
             out = []
             for text, spans in zip(frame.column(1), frame.column(2)):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
-                low, high = (spans.values.field(i).to_numpy() for i in (0, 1))
-                edges = np.bincount(low, minlength=len(data) + 1) - np.bincount(high + length, minlength=len(data) + 1)
+                low, high, in_words = (spans.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                begin, end = low.copy(), high + length
+                if in_words.any():
+                    starts, ends, _ = word_spans(TextBatch(frame.column(0), data, np.array([0, len(data)])), SPACED_WORD)
+                    begin[in_words], end[in_words] = starts[low[in_words]], ends[high[in_words] + words - 1]
+                edges = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
                 gone = np.cumsum(edges[:-1]) > 0
                 starts = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
                 out.append((len(data), int(gone.sum()), starts, data[~gone].tobytes()))

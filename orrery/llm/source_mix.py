@@ -16,11 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orrery.functions.sizing import broadcast_if_small
 from orrery.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 64
 MOST_COPIES = 3
+# Up to so many documents that are rounded up, their row numbers are sent to every executor; beyond, whole rows are shuffled.
+BROADCAST_ROWS = 500_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = MOST_COPIES) -> DataFrame:
@@ -124,7 +127,7 @@ def mix_sources(
     copies = F.floor("rate").cast("long")
     if levels:
         taken = reduce(DataFrame.unionAll, levels).where("taken").select("row", F.lit(1).alias("more"))
-        planned = planned.join(taken, "row", "left")
+        planned = planned.join(broadcast_if_small(taken, BROADCAST_ROWS), "row", "left")
         copies += F.coalesce(F.col("more"), F.lit(0))
     copies = F.when(F.col("size") > 0, copies).otherwise(0)
     return planned.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("long").alias("copies"), *[F.col("kept")[c].alias(c) for c in keep if c != id_col])

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ from orrery.llm import bpe, embedding_dedup, fingerprints, html_text, jaccard_jo
 from orrery.llm import repeat_removal, source_mix
 from orrery.llm.text_batches import ARROW_BYTES, map_texts
 from orrery.llm.vocabulary import SPLIT_PATTERN, parse_ranks, rank_file
+from orrery.session import work_path
 
 WORDS = [a + b for a in "ka lo mi ter und sch".split() for b in "ra non tis ble o ü".split()]
 
@@ -133,6 +135,39 @@ def test_removed_passages_equal_brute_force(spark):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(data), int(gone.sum()), spans, kept)
 
 
+def test_removed_passages_counted_in_words_equal_brute_force(spark):
+    short = random.Random(8)
+    shared = [short.choice(["a", "És", "es", "to", "ü", "in"]) for _ in range(60)]
+    other = "\n ".join(shared)  # the same words with other white space between them
+    docs = frame(spark, [*odd_texts(), "start " + " ".join(shared) + " end", other + " " + prose(62, 9), " ".join(shared[:50]), " ".join(shared).upper(), "no " * 52, "of " * 51])
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    words = {i: [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)] for i, data in texts.items()}
+    run = lambda i, at: tuple(texts[i][a:b] for a, b in words[i][at : at + 51])
+    times = Counter(run(i, at) for i in texts for at in range(len(words[i]) - 50))
+    long = Counter(data[i : i + 400] for data in texts.values() for i in range(len(data) - 399))
+    removed = {}
+    for row in repeat_removal.remove_repeats(docs, words=51).collect():
+        data, spans = texts[row.doc_id], words[row.doc_id]
+        gone = np.zeros(len(data), bool)
+        for at in range(len(data) - 399):
+            gone[at : at + 400] |= long[data[at : at + 400]] > 1
+        for at in range(len(spans) - 50):
+            gone[spans[at][0] : spans[at + 50][1]] |= times[run(row.doc_id, at)] > 1
+        assert (row.n_removed, bytes(row.kept)) == (int(gone.sum()), bytes(b for b, g in zip(data, gone) if not g))
+        removed[data] = row.n_removed
+    assert removed[other.encode() + b" " + prose(62, 9).encode()] == len(other.encode()) < 400
+
+
+def test_tables_on_the_way_are_deleted(spark):
+    docs = frame(spark, odd_texts())
+    folder = Path(work_path(spark).removeprefix("file:"))
+    there = lambda: {p.name for p in folder.iterdir()} if folder.exists() else set()
+    before = there()
+    jaccard_join.similar_documents(docs).count()
+    repeat_removal.remove_repeats(docs, words=51).count()
+    assert sorted(name.rpartition("-")[0] for name in there() - before) == ["repeated-spans", "similar-documents"]
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(1500, 32))

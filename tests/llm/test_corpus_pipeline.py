@@ -33,6 +33,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert sorted(ids("token encoding")) == sorted(ids("source mix")) and all(r.n_tokens > 0 for r in kept["token encoding"])
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    passage = " ".join(prose(95, 60)[i : i + 3].replace(" ", "e") for i in range(0, 180, 3))
+    assert len(passage) < 400
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {passage} {prose(i + 50, 20)}", 0) for i in range(3)], "doc_id bigint, text string, n_chars bigint")
+    for row in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect():
+        assert row.text == f"{prose(row.doc_id, 20)}  {prose(row.doc_id + 50, 20)}" and row.n_chars == len(row.text)
+
+
 def test_extra_columns_come_through_unchanged(spark):
     names = ["id", "copy", "copies", "size", "kept", "doc", "a.b"]
     docs = spark.read.parquet(f"{sf_dir('0.001')}/documents.parquet")
