@@ -15,8 +15,6 @@ from orrery.session import materialize_only
 
 # Texts of which a language contains fewer of the n-grams are in none of the languages learned.
 LEAST_LANGUAGE_SCORE = 0.1
-# Passages of so many words are cut out when they occur again, also where they are shorter than the usual number of bytes.
-PASSAGE_WORDS = 51
 
 
 def _with_rows(docs: DataFrame, *columns: str) -> DataFrame:
@@ -42,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; other columns stay, and so do all documents."""
-    kept = repeat_removal.remove_repeats(docs, words=PASSAGE_WORDS).where("n_removed > 0").select("doc_id", "kept")
+    kept = repeat_removal.remove_repeats(docs, words=repeat_removal.WORDS).where("n_removed > 0").select("doc_id", "kept")
     # A cut can fall inside a character; the bytes left of it become replacement characters, and these go too.
     valid = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("kept").isNull(), F.col("doc.text")).otherwise(F.regexp_replace(valid, "\ufffd", ""))

@@ -24,9 +24,15 @@ def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
-    """What is left of each document without passages that occur more than once, as a digest."""
-    kept = repeat_removal.remove_repeats(_documents(spark, location))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of each document without passages that occur more than once, as a digest.
+
+    Only passages of 400 bytes are removed.  ``n_repeated_words`` also tells of
+    shorter ones: it counts the words in passages of over 50 words that occur again.
+    """
+    documents = _documents(spark, location)
+    words = repeat_removal.count_repeated_words(documents)
+    kept = repeat_removal.remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.join(words, "doc_id", "left").na.fill(0, ["n_repeated_words"])
 
 
 def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:

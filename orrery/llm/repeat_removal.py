@@ -22,13 +22,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.text_batches import SPACED_WORD, SYMBOLS, TextBatch, gives_memory_back, map_texts, mix, text_batches, word_hashes, word_spans
 from orrery.session import materialize, materialize_only
 
 LENGTH = 400
+# Passages of so many words count as repeated too where words are asked for, also those of fewer than LENGTH bytes.
+WORDS = 51
 # Sets of ids up to this size are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -144,6 +146,27 @@ def pick(texts: DataFrame, ids: DataFrame, others: bool = False) -> DataFrame:
     return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_anti" if others else "left_semi")
 
 
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def count_repeated_words(documents: DataFrame, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_repeated_words): how many words of a text lie in passages of ``words`` words that begin anywhere else too.
+
+    White space between the words makes no difference.  Texts without such passages have no row.
+    """
+    earlier = Window.partitionBy("id").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("high") + words
+
+    def counts() -> DataFrame:
+        spans = repeated_passages(_texts(documents, id_col, text_col), words, word_names)
+        # Passages overlap: each adds the words after the end of those before it.
+        added = F.greatest(F.lit(0), end - F.greatest("low", F.coalesce(F.max(end).over(earlier), F.lit(0))))
+        return spans.select("id", added.alias("added")).groupBy("id").agg(F.sum("added").alias("n_repeated_words"))
+
+    return materialize_only(counts, "repeated-word-counts").withColumnRenamed("id", id_col)
+
+
 def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", words: int | None = None) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept): each text's UTF-8 bytes without those in repeated passages.
 
@@ -153,7 +176,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
     occur again, however few bytes they have.  ``n_spans`` counts the runs removed.  A null text is
     empty.  Ids are numbers without repeats; a null id is left out.
     """
-    texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = _texts(documents, id_col, text_col)
 
     def all_spans() -> DataFrame:
         found = materialize_only(lambda: repeated_passages(texts, length), "repeated-bytes").withColumn("in_words", F.lit(False))

@@ -20,7 +20,7 @@ from conftest import sf_dir
 from pyspark.sql import functions as F
 
 from orrery.llm import bpe, embedding_dedup, fingerprints, html_text, jaccard_join, language_id, license_scan, piece_counts
-from orrery.llm import repeat_removal, source_mix
+from orrery.llm import queries, repeat_removal, source_mix
 from orrery.llm.text_batches import ARROW_BYTES, map_texts
 from orrery.llm.vocabulary import SPLIT_PATTERN, parse_ranks, rank_file
 from orrery.session import work_path
@@ -158,6 +158,21 @@ def test_removed_passages_counted_in_words_equal_brute_force(spark):
     assert removed[other.encode() + b" " + prose(62, 9).encode()] == len(other.encode()) < 400
 
 
+def test_repeated_words_are_told_where_no_bytes_are_removed(spark, tmp_path):
+    short = random.Random(9)
+    shared = [short.choice(["a", "És", "es", "to", "ü", "in"]) for _ in range(70)]
+    docs = frame(spark, [*odd_texts(), "start " + " ".join(shared) + " end", "\n ".join(shared[:60]) + " " + prose(63, 9), " ".join(shared[15:]), " ".join(shared[:50]), "no " * 52])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    words = {r.doc_id: (r.text or "").encode().split() for r in docs.collect()}
+    run = lambda i, at: tuple(words[i][at : at + 51])
+    times = Counter(run(i, at) for i in words for at in range(len(words[i]) - 50))
+    got = {r.doc_id: r for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    want = {i: len({at + k for at in range(len(words[i]) - 50) if times[run(i, at)] > 1 for k in range(51)}) for i in words}
+    assert {i: r.n_repeated_words for i, r in got.items()} == want
+    last = [(got[i].n_removed, got[i].n_repeated_words) for i in sorted(got)[-5:]]
+    assert last == [(0, 70), (0, 60), (0, 55), (0, 0), (0, 52)]
+
+
 def test_tables_on_the_way_are_deleted(spark):
     docs = frame(spark, odd_texts())
     folder = Path(work_path(spark).removeprefix("file:"))
